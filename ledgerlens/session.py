@@ -31,3 +31,10 @@ def new_run_dir(spark: SparkSession, name: str = "run") -> str:
     """A fresh folder under the checkpoint root for the layers of one job run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/ledgerlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the checkpoint folder and return a DataFrame reading it,
+    so that later passes do not recompute its plan."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
