@@ -38,10 +38,21 @@ def table_path(data_dir: str, name: str) -> str:
 class PipelineRun:
     """Lazily computed layers of one pipeline run over the tables in ``data_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, lake: str | None = None, **feature_opts):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        lake: str | None = None,
+        *,
+        transactions_path: str | None = None,
+        customers_path: str | None = None,
+        **feature_opts,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.lake = lake or new_run_dir(spark)
+        self.transactions_path = transactions_path or table_path(data_dir, TRANSACTIONS)
+        self.customers_path = customers_path or table_path(data_dir, CUSTOMERS)
         self.feature_opts = feature_opts
 
     # inputs -------------------------------------------------------------
@@ -51,11 +62,11 @@ class PipelineRun:
     @cached_property
     def staged(self) -> DataFrame:
         """Transactions exactly as delivered, after a schema check."""
-        return read_validated(self.spark, table_path(self.data_dir, TRANSACTIONS), C.TRANSACTION_SCHEMA)
+        return read_validated(self.spark, self.transactions_path, C.TRANSACTION_SCHEMA)
 
     @cached_property
     def customers(self) -> DataFrame:
-        return read_validated(self.spark, table_path(self.data_dir, CUSTOMERS), C.CUSTOMER_SCHEMA)
+        return read_validated(self.spark, self.customers_path, C.CUSTOMER_SCHEMA)
 
     @cached_property
     def terms(self):

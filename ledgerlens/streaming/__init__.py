@@ -1,0 +1,6 @@
+"""Structured Streaming jobs that keep the gate, velocity and score tables current
+as transaction files arrive."""
+
+from ledgerlens.streaming.gate_stream import StreamingGate
+
+__all__ = ["StreamingGate"]
