@@ -109,6 +109,29 @@ def build_transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).features
 
 
+CUSTOMER_FEATURES_SQL = """
+SELECT transaction_id, customer_id, product_line, transaction_dt, transaction_amt, card_type,
+       merchant_category, merchant_region, customer_home_region, merchant_distance_miles, is_fraud,
+       CASE WHEN transaction_dt IS NOT NULL THEN COUNT(transaction_dt) OVER (
+           PARTITION BY customer_id ORDER BY transaction_dt
+           RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW) - 1 END AS txns_last_1hr,
+       CASE WHEN transaction_dt IS NOT NULL THEN COUNT(transaction_dt) OVER (
+           PARTITION BY customer_id ORDER BY transaction_dt
+           RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND CURRENT ROW) - 1 END AS txns_last_24hr,
+       CASE WHEN transaction_dt IS NOT NULL THEN date_diff('minute',
+           date_trunc('minute', LAG(transaction_dt) OVER w), date_trunc('minute', transaction_dt)) END
+           AS minutes_since_last_txn,
+       AVG(transaction_amt) OVER (w ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS rolling_avg_amt_prior_5txns,
+       (transaction_amt - AVG(transaction_amt) OVER (PARTITION BY customer_id))
+           / NULLIF(STDDEV_SAMP(transaction_amt) OVER (PARTITION BY customer_id), 0)
+           AS amt_zscore_vs_customer_baseline,
+       CASE WHEN merchant_region <> customer_home_region THEN 1 ELSE 0 END AS is_out_of_region,
+       CASE WHEN hour(transaction_dt) IN (0, 1, 2, 3, 4) THEN 1 ELSE 0 END AS is_late_night
+FROM clean_transactions
+WINDOW w AS (PARTITION BY customer_id ORDER BY transaction_dt ASC NULLS LAST, transaction_id ASC)
+"""
+
+
 def feature_separation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     f = _run(spark, data_dir).features
     return (
@@ -322,3 +345,24 @@ def standardization_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_weights(_run(spark, data_dir).features)
+
+
+QUANTILE_FEATURES = ["transaction_amt", "txns_last_24hr", "minutes_since_last_txn", "merchant_distance_miles"]
+
+
+def approx_feature_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate quartiles per fraud label and feature from mergeable quantile
+    sketches (rank error at most n / accuracy), with the exact non-NULL count."""
+    f = _run(spark, data_dir).features
+    long = f.select(
+        C.LABEL, *[F.col(c).cast("double").alias(c) for c in QUANTILE_FEATURES]
+    ).unpivot([C.LABEL], QUANTILE_FEATURES, "feature", "value")
+    q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
+    return (
+        long.groupBy(C.LABEL, "feature")
+        .agg(F.count("value").alias("n"), q.alias("_q"))
+        .select(
+            C.LABEL, "feature", "n",
+            F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"),
+        )
+    )
