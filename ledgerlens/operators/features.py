@@ -75,21 +75,23 @@ def customer_features(
     amount: str = C.TXN_AMT,
     hot_rows: int = 20_000,
     max_hot: int = 1000,
+    hot_sample: float = 0.01,
     bucket_seconds: int = 3600,
 ) -> DataFrame:
     """``df`` with the requested history columns appended.
 
     ``key`` must be unique within an entity.  ``windows`` maps output column
     names to window lengths in seconds.  Entities with at least ``hot_rows`` rows
-    (the ``max_hot`` largest) take the bucketed path described in the module
-    docstring; both paths give the same values.
+    (the ``max_hot`` largest, found from a ``hot_sample`` share of the rows) take
+    the bucketed path described in the module docstring; both paths give the same
+    values.
     """
     windows = dict(C.VELOCITY_WINDOWS if windows is None else windows)
     opts = dict(
         windows=windows, sequence=sequence, zscore=zscore, point_in_time=point_in_time,
         entity=entity, ts=ts, key=key, amount=amount,
     )
-    hot = [k for k, _ in hot_keys(df, entity, hot_rows, max_hot)] if hot_rows is not None else []
+    hot = [k for k, _ in hot_keys(df, entity, hot_rows, max_hot, sample_share=hot_sample)] if hot_rows is not None else []
     if not hot:
         return _windowed(df, **opts)
     is_hot = in_keys(entity, hot)

@@ -43,12 +43,13 @@ def tag_failures(
     amount_col: str = C.TXN_AMT,
     hot_id_rows: int = 200_000,
     max_hot_ids: int = 1000,
+    hot_sample: float = 0.01,
 ) -> DataFrame:
     """Every staged row, unchanged, plus ``failure_reasons``: the names of the rules
     it fails, in rule order (an empty list for a clean row)."""
     columns = list(staged.columns)
     keys = _order_keys(columns, id_col, ts_col)
-    hot = hot_keys(staged, id_col, hot_id_rows, max_hot_ids)
+    hot = hot_keys(staged, id_col, hot_id_rows, max_hot_ids, sample_share=hot_sample)
     row_hash = F.xxhash64(*[F.col(c) for c in columns])
 
     if hot:

@@ -6,23 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int, limit: int = 1000) -> list[tuple]:
-    """Up to ``limit`` values of ``key`` holding at least ``min_rows`` rows each, the
-    largest first, as (value, rows) pairs.
+def hot_keys(
+    df: DataFrame, key: str, min_rows: int, limit: int = 1000, *, sample_share: float = 0.01, seed: int = 17
+) -> list[tuple]:
+    """Up to ``limit`` values of ``key`` holding about ``min_rows`` rows or more, the
+    largest first, as (value, estimated rows) pairs.
 
-    The grouped count is combined map-side, so one hot key costs one small record
-    per task.  The result is bounded by ``limit``, which makes it safe to collect
-    and broadcast; keys beyond the limit simply take the ordinary path.
+    The estimate comes from a Bernoulli sample of ``sample_share`` of the rows, so
+    the detection is one scan whose grouped count covers only the sampled rows;
+    a key holding a large share of the data is found with near certainty.  A key
+    that is missed, or lies beyond ``limit``, simply takes the ordinary path, so
+    results never depend on the detection.  The bounded list is safe to collect
+    and broadcast.
     """
+    share = min(1.0, max(sample_share, 0.0))
+    sampled = df.select(key) if share >= 1.0 else df.select(key).sample(fraction=share, seed=seed)
+    need = max(1, int(min_rows * share * 0.5)) if share < 1.0 else int(min_rows)
     rows = (
-        df.groupBy(key)
+        sampled.groupBy(key)
         .agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") >= F.lit(int(min_rows)))
+        .filter(F.col("_rows") >= F.lit(need))
         .orderBy(F.desc("_rows"))
         .limit(int(limit))
         .collect()
     )
-    return [(r[0], int(r[1])) for r in rows if r[0] is not None]
+    return [(r[0], max(int(min_rows), int(r[1] / share))) for r in rows if r[0] is not None]
 
 
 def in_keys(col: str, keys: list) -> F.Column:

@@ -48,7 +48,7 @@ def _close(a, b, tol=1e-4):
     return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
 
 
-@pytest.mark.parametrize("opts", [dict(hot_rows=None), dict(hot_rows=1, bucket_seconds=1800)])
+@pytest.mark.parametrize("opts", [dict(hot_rows=None), dict(hot_rows=1, hot_sample=1.0, bucket_seconds=1800)])
 def test_window_features_by_hand(windows_table, opts):
     out = {r["transaction_id"]: r for r in feat.build_features(windows_table, **opts).collect()}
     for tid, (h1, h24, gap, prior, z, late) in EXPECTED.items():
@@ -77,7 +77,7 @@ def test_bucketed_path_matches_window_path(spark, odd_dir):
     cols = ["w15", "w1", "w24", "w7", feat.GAP, feat.PRIOR_MEAN, feat.ZSCORE, feat.PIT_COUNT, feat.PIT_ZSCORE]
     opts = dict(windows={"w15": 900, "w1": 3600, "w24": 86400, "w7": 7 * 86400}, point_in_time=True)
     plain = {r["transaction_id"]: r for r in feat.customer_features(clean, hot_rows=None, **opts).collect()}
-    hot = {r["transaction_id"]: r for r in feat.customer_features(clean, hot_rows=50, bucket_seconds=2700, **opts).collect()}
+    hot = {r["transaction_id"]: r for r in feat.customer_features(clean, hot_rows=50, hot_sample=1.0, bucket_seconds=2700, **opts).collect()}
     assert plain.keys() == hot.keys()
     for tid, a in plain.items():
         b = hot[tid]
@@ -103,7 +103,7 @@ def test_features_match_sql(spark, small_dir):
 def test_velocity_windows_are_nested(spark, small_dir):
     clean = _clean(spark, f"{small_dir}/card_transactions.parquet")
     w = {"a": 900, "b": 3600, "c": 6 * 3600, "d": 86400, "e": 7 * 86400}
-    rows = feat.customer_features(clean, windows=w, sequence=False, zscore=False, hot_rows=100).collect()
+    rows = feat.customer_features(clean, windows=w, sequence=False, zscore=False, hot_rows=100, hot_sample=1.0).collect()
     for r in rows:
         vals = [r[k] for k in "abcde"]
         if r["transaction_dt"] is None:

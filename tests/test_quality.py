@@ -78,7 +78,7 @@ def _multiset(tagged):
 def test_split_hot_ids_match_plain_path(spark, odd_dir):
     staged = spark.read.parquet(f"{odd_dir}/card_transactions.parquet")
     plain = quality.tag_failures(staged)
-    split = quality.tag_failures(staged, hot_id_rows=2)
+    split = quality.tag_failures(staged, hot_id_rows=2, hot_sample=1.0)
     assert _multiset(plain) == _multiset(split)
 
 
