@@ -14,14 +14,20 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import config as C
 from ledgerlens.functions import threshold_flag
 
+# The design expansion runs inside Python workers; ship this module's code with it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 INTERCEPT = "intercept"
 GAP = "minutes_since_last_txn"
 PRIOR_MEAN = "rolling_avg_amt_prior_5txns"
@@ -94,12 +100,25 @@ def model_matrix(features: DataFrame, terms: list[Term], key: str = C.TXN_ID) ->
 
 def linear_score(terms: list[Term]) -> Column:
     """1 / (1 + exp(-z)), z being the intercept plus the weighted scaled inputs;
-    NULL when any input is NULL."""
+    NULL when any numeric input is NULL.
+
+    A categorical column contributes sum over its levels of w (1{x = level} -
+    center) / scale, which is a constant plus one looked-up weight w / scale for
+    the row's own level, so each categorical costs one map lookup."""
     filled = filled_inputs(gap_fill(terms))
-    z = F.lit(sum(t.weight for t in terms if t.term == INTERCEPT))
-    for t in terms:
-        if t.term != INTERCEPT:
-            z = z + F.lit(t.weight) * term_element(t, filled)
+    design = design_of(terms)
+    const = sum(t.weight for t in terms if t.term == INTERCEPT)
+    for levels in design.categorical.values():
+        for _, t in levels:
+            const -= t.weight * t.center / (t.scale if t.scale != 0 else 1.0)
+    z = F.lit(float(const))
+    for _, t in design.numeric:
+        z = z + F.lit(t.weight) * term_element(t, filled)
+    for column, levels in design.categorical.items():
+        lookup = F.create_map(
+            *[x for _, t in levels for x in (F.lit(t.level), F.lit(t.weight / (t.scale if t.scale != 0 else 1.0)))]
+        )
+        z = z + F.coalesce(F.element_at(lookup, F.col(column)), F.lit(0.0))
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
@@ -116,3 +135,84 @@ def score_rows(
     return features.withColumn(score_col, linear_score(terms)).withColumn(
         flag_col, threshold_flag(score_col, threshold)
     )
+
+
+@dataclass(frozen=True)
+class Design:
+    """How the model's input vector is laid out: numeric terms and, per categorical
+    column, its levels, each with its column index in the full vector."""
+
+    numeric: list[tuple[int, Term]]
+    categorical: dict[str, list[tuple[int, Term]]]
+    width: int
+
+
+def design_of(terms: list[Term]) -> Design:
+    body = [t for t in terms if t.term != INTERCEPT]
+    numeric, categorical = [], {}
+    for j, t in enumerate(body):
+        if t.level is None:
+            numeric.append((j, t))
+        else:
+            categorical.setdefault(t.term, []).append((j, t))
+    return Design(numeric, categorical, len(body))
+
+
+def compact_inputs(design: Design, gap_fill_value: float | None) -> list[Column]:
+    """Two columns describing each row's input vector compactly: ``_xnum``, the
+    filled numeric inputs, and ``_xcat``, for each categorical column the index of
+    the row's level among that column's levels (-1 for NULL or an unseen value).
+    One map lookup per categorical column replaces one comparison per level."""
+    filled = filled_inputs(gap_fill_value)
+    xnum = F.array(*[term_input(t, filled) for _, t in design.numeric]) if design.numeric else F.array().cast("array<double>")
+    cats = []
+    for column, levels in design.categorical.items():
+        lookup = F.create_map(*[x for i, (_, t) in enumerate(levels) for x in (F.lit(t.level), F.lit(i))])
+        cats.append(F.coalesce(F.element_at(lookup, F.col(column)), F.lit(-1)).cast("int"))
+    xcat = F.array(*cats) if cats else F.array().cast("array<int>")
+    return [xnum.alias("_xnum"), xcat.alias("_xcat")]
+
+
+def expand_design(design: Design):
+    """A NumPy function turning (xnum (n, k), xcat (n, m)) into the scaled (n, width)
+    input matrix, element j being (x_j - center_j) / scale_j."""
+    import numpy as np
+
+    width = design.width
+    num_cols = np.array([j for j, _ in design.numeric], dtype=np.int64)
+    num_center = np.array([t.center for _, t in design.numeric], dtype=float)
+    num_scale = np.array([t.scale if t.scale != 0 else 1.0 for _, t in design.numeric], dtype=float)
+    cat_base = np.zeros(width)
+    cat_cols, cat_inv = [], []
+    for levels in design.categorical.values():
+        cols = np.array([j for j, _ in levels], dtype=np.int64)
+        scale = np.array([t.scale if t.scale != 0 else 1.0 for _, t in levels], dtype=float)
+        cat_base[cols] = -np.array([t.center for _, t in levels]) / scale
+        cat_cols.append(cols)
+        cat_inv.append(1.0 / scale)
+
+    def expand(xnum, xcat):
+        n = xnum.shape[0]
+        out = np.tile(cat_base, (n, 1))
+        if num_cols.size:
+            out[:, num_cols] = (xnum - num_center) / num_scale
+        rows = np.arange(n)
+        for c, (cols, inv) in enumerate(zip(cat_cols, cat_inv)):
+            idx = xcat[:, c]
+            hit = idx >= 0
+            out[rows[hit], cols[idx[hit]]] += inv[idx[hit]]
+        return out
+
+    return expand
+
+
+def arrow_matrix(batch, column: str, width: int):
+    """A list<number> Arrow column of fixed length ``width`` as an (n, width) array."""
+    import pyarrow as pa
+
+    col = batch.column(column)
+    if isinstance(col, pa.ChunkedArray):
+        col = col.combine_chunks()
+    n = len(col)
+    offset = col.offsets[0].as_py() if n else 0
+    return col.values.to_numpy(zero_copy_only=False)[offset : offset + n * width].reshape(n, width)

@@ -16,7 +16,8 @@ from ledgerlens.operators import iforest
 from ledgerlens.operators.logistic import fit_terms, load_terms, save_terms, terms_frame
 from ledgerlens.operators.mart import mart_rows
 from ledgerlens.operators.prep import complete_rows, impute_model_inputs, max_gap
-from ledgerlens.operators.scoring import Term, feature_elements, linear_score, read_terms, score_rows
+from ledgerlens.operators.logistic import Expander
+from ledgerlens.operators.scoring import Term, compact_inputs, design_of, linear_score, read_terms, score_rows
 from ledgerlens.operators.split import stratified_split
 from ledgerlens.plans.pipeline import PipelineRun
 from ledgerlens.session import cut_lineage
@@ -63,16 +64,16 @@ class ModelRun(PipelineRun):
         terms = self.holdout_terms
         gap_value = max_gap(self.features)
         prepared = complete_rows(impute_model_inputs(self.split, gap_value))
-        matrix = prepared.select(
-            C.TXN_ID, C.LABEL, "split", F.array(*feature_elements(terms)).alias("features")
-        )
+        design = design_of(terms)
+        expand = Expander(design)
+        matrix = prepared.select(C.TXN_ID, C.LABEL, "split", *compact_inputs(design, gap_value))
         matrix = cut_lineage(matrix)
         train = matrix.filter(F.col("split") == "train")
-        forest = iforest.grow_trees(train, C.TXN_ID)
+        forest = iforest.grow_trees(train, C.TXN_ID, expand=expand)
         contamination = train.agg(F.avg(F.col(C.LABEL).cast("double"))).first()[0] or 0.0
-        train_scores = iforest.score_rows(train, forest)
+        train_scores = iforest.score_rows(train, forest, expand=expand)
         cutoff = ev.interpolated_quantile(train_scores, "anomaly_score", 1.0 - contamination)
-        test = iforest.score_rows(matrix.filter(F.col("split") == "test"), forest)
+        test = iforest.score_rows(matrix.filter(F.col("split") == "test"), forest, expand=expand)
         flagged = test.select(
             C.TXN_ID, C.LABEL, "anomaly_score",
             F.when(F.col("anomaly_score") > F.lit(cutoff), F.lit(1)).otherwise(F.lit(0)).cast("int").alias("is_anomaly"),

@@ -10,7 +10,7 @@ from ledgerlens import config as C
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import iforest, quality
 from ledgerlens.operators.logistic import fit_terms, load_terms, newton_fit, save_terms
-from ledgerlens.operators.scoring import Term, linear_score, model_matrix, read_terms, score_rows
+from ledgerlens.operators.scoring import Term, design_of, linear_score, model_matrix, read_terms, score_rows
 from ledgerlens.operators.split import class_quotas, stratified_split
 
 
@@ -36,9 +36,12 @@ def test_newton_fit_matches_independent_solve(spark):
     x = rng.normal(size=(n, d))
     y = (rng.random(n) < 1 / (1 + np.exp(-(x @ np.array([1.5, -2.0, 0.5]) - 1)))).astype(float)
     w = np.where(y == 1, n / (2 * y.sum()), n / (2 * (n - y.sum())))
-    rows = [([float(v) for v in xi], float(yi), float(wi)) for xi, yi, wi in zip(x, y, w)]
-    df = spark.createDataFrame(rows, "x array<double>, y double, w double").repartition(3)
-    intercept, coef = newton_fit(df, d)
+    rows = [([float(v) for v in xi], [], float(yi), float(wi)) for xi, yi, wi in zip(x, y, w)]
+    df = spark.createDataFrame(rows, "_xnum array<double>, _xcat array<int>, y double, w double").repartition(3)
+    design = design_of([Term(0, "intercept", None, 0.0, 0.0, 1.0, None)] + [
+        Term(i + 1, f"x{i}", None, 0.0, 0.0, 1.0, None) for i in range(d)
+    ])
+    intercept, coef = newton_fit(df, design)
     want = _numpy_newton(x, y, w)
     assert np.allclose([intercept] + coef, want, atol=1e-8)
 
