@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from ledgerlens import config as C
 from ledgerlens.functions import hour_flag, mismatch_flag
 from ledgerlens.operators.skew import hot_keys, in_keys
+from ledgerlens.session import cut_lineage
 
 GAP = "minutes_since_last_txn"
 PRIOR_MEAN = "rolling_avg_amt_prior_5txns"
@@ -96,7 +97,10 @@ def customer_features(
         return _windowed(df, **opts)
     is_hot = in_keys(entity, hot)
     cold_part = _windowed(df.filter(~is_hot), **opts)
-    hot_part = _bucketed(df.filter(is_hot), bucket_seconds=bucket_seconds, **opts)
+    # The bucketed plan reads its input several times; store the hot rows once
+    # instead of filtering them out of the whole table on every read.
+    hot_rows_df = cut_lineage(df.filter(is_hot))
+    hot_part = _bucketed(hot_rows_df, bucket_seconds=bucket_seconds, **opts)
     return cold_part.unionByName(hot_part)
 
 
