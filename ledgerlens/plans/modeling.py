@@ -13,7 +13,7 @@ from ledgerlens import config as C
 from ledgerlens.functions import threshold_flag
 from ledgerlens.operators import evaluation as ev
 from ledgerlens.operators import iforest
-from ledgerlens.operators.logistic import fit_terms, load_terms, save_terms, terms_frame
+from ledgerlens.operators.logistic import fit_terms, load_terms, prepare_design, save_terms, terms_frame
 from ledgerlens.operators.mart import mart_rows
 from ledgerlens.operators.prep import complete_rows, impute_model_inputs, max_gap
 from ledgerlens.operators.logistic import Expander
@@ -61,8 +61,8 @@ class ModelRun(PipelineRun):
     def forest_flags(self) -> DataFrame:
         """Isolation-forest scores and flags of the complete test rows, with
         scaling statistics from the train rows."""
-        terms = self.holdout_terms
-        gap_value = max_gap(self.features)
+        train_rows = self.split.filter(F.col("split") == "train").drop("split")
+        _, terms, gap_value = prepare_design(train_rows, levels_from=self.features, gap_from=self.features)
         prepared = complete_rows(impute_model_inputs(self.split, gap_value))
         design = design_of(terms)
         expand = Expander(design)
