@@ -93,15 +93,16 @@ def fit_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores the feature rows with the fitted terms, saves the bundle, reloads it
-    in a new session and scores the same rows again."""
+    in a new session, and scores the same rows with the reloaded terms.  Both
+    scores are computed in one pass over the rows, so no join is needed."""
     run = _run(spark, data_dir)
-    before = run.features.select(C.TXN_ID, linear_score(run.fitted_terms).alias("score_before"))
     other = spark.newSession()
     reloaded = read_terms(load_terms(other, run.bundle_path))
-    after = other.read.parquet(run.layer("features_transactions")).select(
-        C.TXN_ID, linear_score(reloaded).alias("score_after")
+    return run.features.select(
+        C.TXN_ID,
+        linear_score(run.fitted_terms).alias("score_before"),
+        linear_score(reloaded).alias("score_after"),
     )
-    return before.join(after, C.TXN_ID)
 
 
 def build_fraud_mart(spark: SparkSession, data_dir: str) -> DataFrame:

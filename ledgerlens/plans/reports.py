@@ -276,9 +276,7 @@ def operating_point_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     points = [("default_0.50", C.EVAL_THRESHOLD), ("mart_0.90", C.MART_THRESHOLD)]
     if matched is not None:
         points.append(("matched_fraud_rate", matched))
-    m = ev.metrics_at_thresholds(scored, [t for _, t in points], score=SCORE)
-    names = spark.createDataFrame([(n, float(t)) for n, t in points], "operating_point string, threshold double")
-    return names.join(m, "threshold").select("operating_point", "threshold", "flag_rate", "precision", "recall", "f1")
+    return ev.metrics_at_thresholds(scored, [t for _, t in points], score=SCORE, names=[n for n, _ in points])
 
 
 def cost_based_threshold(spark: SparkSession, data_dir: str, review_cost: float = 15.0) -> DataFrame:
