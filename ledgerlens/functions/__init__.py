@@ -5,6 +5,7 @@ from ledgerlens.functions.columns import (
     hour_flag,
     keyed_hash,
     mismatch_flag,
+    ntz_literal,
     ratio_or_null,
     ratio_or_zero,
     threshold_flag,
@@ -16,6 +17,7 @@ __all__ = [
     "hour_flag",
     "keyed_hash",
     "mismatch_flag",
+    "ntz_literal",
     "ratio_or_null",
     "ratio_or_zero",
     "threshold_flag",

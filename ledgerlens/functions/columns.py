@@ -62,3 +62,10 @@ def choice(u: Column, values: Sequence, weights: Sequence[float]) -> Column:
     for value, bound in reversed(list(zip(values[:-1], bounds))):
         expr = F.when(u < F.lit(bound), F.lit(value)).otherwise(expr)
     return expr
+
+
+def ntz_literal(value) -> Column:
+    """A zoneless timestamp literal from a datetime (or text), built from its text
+    form so that no session or process time zone can shift it."""
+    text = value if isinstance(value, str) else value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    return F.lit(text).cast("timestamp_ntz")

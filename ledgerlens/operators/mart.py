@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import config as C
-from ledgerlens.functions import ratio_or_null
+from ledgerlens.functions import ntz_literal, ratio_or_null
 
 
 def calendar_parts(df: DataFrame, ts: str = C.TXN_DT) -> DataFrame:
@@ -57,7 +57,7 @@ def role_view(mart: DataFrame, region: str = "South", column: str = "customer_ho
 
 def active_grants(grants: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Grants in force at ``as_of``: started, and not revoked by then."""
-    t = F.lit(as_of).cast("timestamp_ntz")
+    t = ntz_literal(as_of)
     return grants.filter((F.col("granted_at") <= t) & (F.col("revoked_at").isNull() | (F.col("revoked_at") > t)))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import config as C
-from ledgerlens.functions import threshold_flag
+from ledgerlens.functions import ntz_literal, threshold_flag
 from ledgerlens.operators import evaluation as ev
 from ledgerlens.operators import iforest
 from ledgerlens.operators.logistic import fit_terms, load_terms, prepare_design, save_terms, terms_frame
@@ -138,7 +138,7 @@ def holdout_logistic_evaluation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def time_split_evaluation(spark: SparkSession, data_dir: str, cutoff: _dt.datetime = DEFAULT_TIME_CUTOFF) -> DataFrame:
     run = _run(spark, data_dir)
-    t = F.lit(cutoff).cast("timestamp_ntz")
+    t = ntz_literal(cutoff)
     train = run.features.filter(F.col(C.TXN_DT) < t)
     test = run.features.filter(F.col(C.TXN_DT) >= t)
     terms = fit_terms(train)

@@ -17,8 +17,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_validated(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet at ``path`` and fail unless its columns and types are exactly
-    ``schema`` (names, order and types; nullability is not checked)."""
-    df = spark.read.parquet(path)
+    ``schema`` (names, order and types; nullability is not checked).  Every file's
+    footer is merged, so one file with an extra column or another type fails the
+    load instead of being coerced."""
+    try:
+        df = spark.read.option("mergeSchema", "true").parquet(path)
+    except Exception as err:
+        raise SchemaMismatch(f"{path}: files disagree on the schema: {err}") from err
     found = [(f.name, f.dataType) for f in df.schema.fields]
     wanted = [(f.name, f.dataType) for f in schema.fields]
     if found != wanted:

@@ -79,11 +79,18 @@ def test_landing_replaces_only_its_period(spark, small_dir, tmp_path):
     assert per == got
 
 
-def test_schema_check_rejects_other_types(spark, tmp_path):
+def test_schema_check_rejects_other_types(spark, small_dir, tmp_path):
     path = str(tmp_path / "bad")
     spark.createDataFrame([("x", 1)], "transaction_id string, customer_id int").write.parquet(path)
     with pytest.raises(SchemaMismatch):
         read_validated(spark, path, C.TRANSACTION_SCHEMA)
+    mixed = str(tmp_path / "mixed")
+    good = spark.read.parquet(f"{small_dir}/card_transactions.parquet")
+    good.write.parquet(f"{mixed}/a")
+    good.withColumn("extra", F.lit(1)).write.parquet(f"{mixed}/b")
+    assert read_validated(spark, f"{mixed}/a", C.TRANSACTION_SCHEMA).count() == good.count()
+    with pytest.raises(SchemaMismatch):
+        read_validated(spark, f"{mixed}/*", C.TRANSACTION_SCHEMA)
 
 
 def test_csv_export_round_trip(spark, tmp_path):

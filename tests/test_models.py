@@ -136,3 +136,17 @@ def test_forest_ranks_planted_outliers_first(spark):
     scored = iforest.score_rows(df, forest).toPandas().sort_values("anomaly_score", ascending=False)
     assert set(scored["k"].head(10)) == {f"r{i:05d}" for i in range(3000, 3010)}
     assert (scored["anomaly_score"] > 0).all() and (scored["anomaly_score"] <= 1).all()
+
+
+def test_collapsed_score_equals_explicit_elements(spark, small_dir, small_features):
+    terms = read_terms(spark.read.parquet(f"{small_dir}/scoring_terms.parquet"))
+    weights = [t.weight for t in terms if t.term != "intercept"]
+    intercept = sum(t.weight for t in terms if t.term == "intercept")
+    mm = {r[C.TXN_ID]: r["features"] for r in model_matrix(small_features, terms).collect()}
+    scores = {r[C.TXN_ID]: r["lr_fraud_score"] for r in score_rows(small_features, terms).collect()}
+    for tid, elems in mm.items():
+        if any(e is None for e in elems):
+            assert scores[tid] is None
+            continue
+        z = intercept + sum(w * e for w, e in zip(weights, elems))
+        assert math.isclose(scores[tid], 1 / (1 + math.exp(-z)), rel_tol=1e-9, abs_tol=1e-12)
