@@ -94,3 +94,32 @@ def principal_counts(mart: DataFrame, grants: DataFrame, as_of: _dt.datetime) ->
             F.coalesce(F.sum("flagged"), F.lit(0)).cast("long").alias("visible_flagged"),
         )
     )
+
+
+def customer_risk(mart: DataFrame) -> DataFrame:
+    """Per customer: rows, fraud and flagged rows, share flagged, highest and mean
+    score, and the time of the latest flagged row.  Combined map-side, so a house
+    account holding a large share of rows costs one partial record per task."""
+    flagged = F.col("lr_flagged") == 1
+    return mart.groupBy(C.CUSTOMER_ID).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(C.LABEL), F.lit(0)).cast("long").alias("fraud_rows"),
+        F.coalesce(F.sum("lr_flagged"), F.lit(0)).cast("long").alias("flagged_rows"),
+        F.avg(F.col("lr_flagged").cast("double")).alias("flag_rate"),
+        F.max("lr_fraud_score").alias("max_score"),
+        F.avg("lr_fraud_score").alias("mean_score"),
+        F.max(F.when(flagged, F.col(C.TXN_DT))).alias("last_flagged_dt"),
+    )
+
+
+def review_queue(mart: DataFrame, k: int = 100) -> DataFrame:
+    """The k flagged rows with the highest scores, ties by transaction ID: the list
+    an analyst works through first.  Planned as a distributed top-k (each task
+    keeps its own k best), never as a global sort."""
+    return (
+        mart.filter(F.col("lr_flagged") == 1)
+        .orderBy(F.desc("lr_fraud_score"), F.asc(C.TXN_ID))
+        .limit(int(k))
+        .select(C.TXN_ID, C.CUSTOMER_ID, C.TXN_DT, C.TXN_AMT, "merchant_category", "customer_home_region",
+                "lr_fraud_score", C.LABEL)
+    )

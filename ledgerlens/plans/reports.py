@@ -364,3 +364,11 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
             F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"),
         )
     )
+
+
+def customer_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mt.customer_risk(_run(spark, data_dir).mart)
+
+
+def flagged_review_queue(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    return mt.review_queue(_run(spark, data_dir).mart, k)

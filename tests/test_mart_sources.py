@@ -107,3 +107,32 @@ def test_csv_export_round_trip(spark, tmp_path):
     assert back["t1"]["ts"] == "2026-06-01 04:05:06" and back["t1"]["d"] == "2026-06-01"
     assert back["t2"]["ts"] == "2026-06-01 04:05:06.120000" and back["t2"]["x"] is None
     assert back["t1"]["s"] == "Grocery, fresh"
+
+
+def test_customer_risk_and_review_queue_match_pandas(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(4)
+    n = 300
+    pdf = pd.DataFrame(
+        {
+            "transaction_id": [f"T{i:04d}" for i in range(n)],
+            "customer_id": rng.choice(["H", "a", "b", "c"], n, p=[0.7, 0.1, 0.1, 0.1]),
+            "transaction_dt": pd.Timestamp("2026-06-01") + pd.to_timedelta(rng.integers(0, 10_000, n), unit="m"),
+            "transaction_amt": rng.random(n) * 100,
+            "merchant_category": "Grocery",
+            "customer_home_region": "South",
+            "lr_fraud_score": np.round(rng.random(n), 2),
+            "is_fraud": rng.integers(0, 2, n),
+        }
+    )
+    pdf["lr_flagged"] = (pdf["lr_fraud_score"] >= 0.9).astype(int)
+    mart = spark.createDataFrame(pdf).withColumn("transaction_dt", F.col("transaction_dt").cast("timestamp_ntz"))
+    got = {r["customer_id"]: r for r in mt.customer_risk(mart).collect()}
+    for cust, g in pdf.groupby("customer_id"):
+        r = got[cust]
+        assert r["rows"] == len(g) and r["flagged_rows"] == g["lr_flagged"].sum()
+        assert math.isclose(r["max_score"], g["lr_fraud_score"].max())
+    queue = [r["transaction_id"] for r in mt.review_queue(mart, 7).collect()]
+    want = pdf[pdf.lr_flagged == 1].sort_values(["lr_fraud_score", "transaction_id"], ascending=[False, True])
+    assert queue == list(want["transaction_id"].head(7))
