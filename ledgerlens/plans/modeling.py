@@ -13,9 +13,9 @@ from ledgerlens import config as C
 from ledgerlens.functions import ntz_literal, threshold_flag
 from ledgerlens.operators import evaluation as ev
 from ledgerlens.operators import iforest
-from ledgerlens.operators.logistic import fit_terms, load_terms, prepare_design, save_terms, terms_frame
+from ledgerlens.operators.logistic import fit_terms, load_terms, prepare_design, save_terms
 from ledgerlens.operators.mart import mart_rows
-from ledgerlens.operators.prep import complete_rows, impute_model_inputs, max_gap
+from ledgerlens.operators.prep import complete_rows, impute_model_inputs
 from ledgerlens.operators.logistic import Expander
 from ledgerlens.operators.scoring import Term, compact_inputs, design_of, linear_score, read_terms, score_rows
 from ledgerlens.operators.split import stratified_split

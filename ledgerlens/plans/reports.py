@@ -19,11 +19,11 @@ from ledgerlens.operators import evaluation as ev
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import mart as mt
 from ledgerlens.operators import quality
-from ledgerlens.operators.prep import category_levels, class_weights, complete_rows, impute_model_inputs, max_gap
+from ledgerlens.operators.prep import class_weights, complete_rows, impute_model_inputs
 from ledgerlens.operators.prep import standardization_stats as _std_stats
 from ledgerlens.operators.scoring import model_matrix as _model_matrix
 from ledgerlens.operators.skew import hot_keys, in_keys
-from ledgerlens.plans.pipeline import CUSTOMERS, GRANTS, TRANSACTIONS, PipelineRun
+from ledgerlens.plans.pipeline import GRANTS, PipelineRun
 
 SCORE = "lr_fraud_score"
 FLAG = "lr_flagged"

@@ -5,7 +5,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import frame, txn
 from ledgerlens import config as C
 from ledgerlens.operators import mart as mt
 from ledgerlens.sources import SchemaMismatch, export_csv, land_raw, landed_datasets, raw_inventory, read_csv_as_text, read_validated

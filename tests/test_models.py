@@ -1,11 +1,9 @@
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import at, frame, txn
 from ledgerlens import config as C
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import iforest, quality
