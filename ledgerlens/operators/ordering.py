@@ -28,6 +28,40 @@ def _finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c.cast("double"))
 
 
+class StoredValues:
+    """The non-NULL, non-NaN values of one column, stored once in the checkpoint
+    folder, with their count and range; every later pass reads the stored copy."""
+
+    def __init__(self, df: DataFrame, col: str):
+        self.x = cut_lineage(df.select(F.col(col).alias("x")).filter(_finite(F.col("x"))))
+        stats = self.x.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
+        self.n, self.lo, self.hi = int(stats["n"]), stats["lo"], stats["hi"]
+
+    def at_ranks(self, ranks: list[int], *, bins: int = 4096, collect_rows: int = 50_000) -> list:
+        if self.n == 0:
+            return [None for _ in ranks]
+        return [
+            _select(self.x, min(max(int(r), 0), self.n - 1), self.lo, self.hi, self.n, bins, collect_rows)
+            for r in ranks
+        ]
+
+    def quantile(self, q: float):
+        """Linear interpolation between the two neighbouring order statistics, as
+        NumPy's default method computes it."""
+        if self.n == 0:
+            return None
+        h = (self.n - 1) * float(q)
+        lo_rank, hi_rank = math.floor(h), math.ceil(h)
+        values = self.at_ranks([lo_rank] if lo_rank == hi_rank else [lo_rank, hi_rank])
+        x_lo, x_hi = float(values[0]), float(values[-1])
+        return x_lo + (h - lo_rank) * (x_hi - x_lo)
+
+    def share_at_least(self, t) -> float | None:
+        if self.n == 0 or t is None:
+            return None
+        return self.x.filter(F.col("x") >= F.lit(t)).count() / self.n
+
+
 def value_at_ranks(
     df: DataFrame, col: str, ranks: list[int], *, bins: int = 4096, collect_rows: int = 50_000
 ) -> list:
@@ -35,15 +69,7 @@ def value_at_ranks(
     of ``col``.  Each pass is one filtered scan with a grouped count of at most
     ``bins`` rows; once a range holds at most ``collect_rows`` rows its distinct
     values (with counts) are read and the rank is resolved exactly."""
-    x = cut_lineage(df.select(F.col(col).alias("x")).filter(_finite(F.col("x"))))
-    stats = x.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
-    n = int(stats["n"])
-    if n == 0:
-        return [None for _ in ranks]
-    out = []
-    for r in ranks:
-        out.append(_select(x, min(max(int(r), 0), n - 1), stats["lo"], stats["hi"], n, bins, collect_rows))
-    return out
+    return StoredValues(df, col).at_ranks(ranks, bins=bins, collect_rows=collect_rows)
 
 
 def _select(x: DataFrame, target: int, lo, hi, count: int, bins: int, collect_rows: int):
@@ -89,16 +115,7 @@ def _walk(value_counts, target: int):
 def interpolated_quantile(df: DataFrame, col: str, q: float):
     """The q-quantile of the non-NULL values with linear interpolation between the
     two neighbouring order statistics, as NumPy's default method computes it."""
-    n = df.filter(_finite(F.col(col))).count()
-    if n == 0:
-        return None
-    h = (n - 1) * float(q)
-    lo_rank, hi_rank = math.floor(h), math.ceil(h)
-    ranks = [lo_rank] if lo_rank == hi_rank else [lo_rank, hi_rank]
-    values = value_at_ranks(df, col, ranks)
-    x_lo = float(values[0])
-    x_hi = float(values[-1])
-    return x_lo + (h - lo_rank) * (x_hi - x_lo)
+    return StoredValues(df, col).quantile(q)
 
 
 def with_prefix_sums(

@@ -15,6 +15,7 @@ from ledgerlens.operators import evaluation as ev
 from ledgerlens.operators import iforest
 from ledgerlens.operators.logistic import fit_terms, load_terms, prepare_design, save_terms
 from ledgerlens.operators.mart import mart_rows
+from ledgerlens.operators.ordering import StoredValues
 from ledgerlens.operators.prep import complete_rows, impute_model_inputs
 from ledgerlens.operators.logistic import Expander
 from ledgerlens.operators.scoring import Term, compact_inputs, design_of, linear_score, read_terms, score_rows
@@ -72,7 +73,7 @@ class ModelRun(PipelineRun):
         forest = iforest.grow_trees(train, C.TXN_ID, expand=expand)
         contamination = train.agg(F.avg(F.col(C.LABEL).cast("double"))).first()[0] or 0.0
         train_scores = iforest.score_rows(train, forest, expand=expand)
-        cutoff = ev.interpolated_quantile(train_scores, "anomaly_score", 1.0 - contamination)
+        cutoff = StoredValues(train_scores, "anomaly_score").quantile(1.0 - contamination)
         test = iforest.score_rows(matrix.filter(F.col("split") == "test"), forest, expand=expand)
         flagged = test.select(
             C.TXN_ID, C.LABEL, "anomaly_score",
