@@ -63,15 +63,16 @@ def active_grants(grants: DataFrame, as_of: _dt.datetime) -> DataFrame:
 
 def principal_view(mart: DataFrame, grants: DataFrame, principal: str, as_of: _dt.datetime) -> DataFrame:
     """Mart rows whose customer home region the principal holds an active grant for,
-    each row once however often the region is granted.  The grant list is tiny, so
-    it is broadcast into a semi join."""
+    each row once however often the region is granted.  The regions come from the
+    grant table, so adaptive execution normally broadcasts them into the semi
+    join after checking their size, and falls back to a shuffle join beyond it."""
     regions = (
         active_grants(grants, as_of)
         .filter(F.col("principal") == F.lit(principal))
         .select(F.col("home_region").alias("customer_home_region"))
         .distinct()
     )
-    return mart.join(F.broadcast(regions), "customer_home_region", "left_semi").select(*mart.columns)
+    return mart.join(regions, "customer_home_region", "left_semi").select(*mart.columns)
 
 
 def principal_counts(mart: DataFrame, grants: DataFrame, as_of: _dt.datetime) -> DataFrame:

@@ -118,16 +118,20 @@ def build_fraud_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 70/30 split of the feature rows with exact class quotas, decided by the seed."""
     return _run(spark, data_dir).split.select(C.TXN_ID, "split")
 
 
 def split_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and fraud rate of the train and test sets."""
     return _run(spark, data_dir).split.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"), F.avg(F.col(C.LABEL).cast("double")).alias("fraud_rate")
     )
 
 
 def holdout_logistic_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out quality of the model fitted on the train split: average precision and
+    confusion counts at 0.5 on the test split."""
     run = _run(spark, data_dir)
     test = run.split.filter(F.col("split") == "test")
     head = test.agg(F.count(F.lit(1)).alias("test_rows"), F.avg(F.col(C.LABEL).cast("double")).alias("test_fraud_rate"))
@@ -138,6 +142,8 @@ def holdout_logistic_evaluation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def time_split_evaluation(spark: SparkSession, data_dir: str, cutoff: _dt.datetime = DEFAULT_TIME_CUTOFF) -> DataFrame:
+    """Fit on rows before ``cutoff``, score the rows after it: average precision and precision
+    and recall at 0.90, an evaluation without look-ahead across time."""
     run = _run(spark, data_dir)
     t = ntz_literal(cutoff)
     train = run.features.filter(F.col(C.TXN_DT) < t)
@@ -153,6 +159,7 @@ def time_split_evaluation(spark: SparkSession, data_dir: str, cutoff: _dt.dateti
 
 
 def isolation_forest_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Isolation-forest scores of the test rows and flags at the training fraud rate."""
     return _run(spark, data_dir).forest_flags.select(C.TXN_ID, "anomaly_score", "is_anomaly")
 
 
@@ -173,6 +180,7 @@ def _matched(run: ModelRun) -> DataFrame:
 
 
 def matched_rate_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest flags against the logistic model cut to flag the same share of test rows."""
     return _matched(_run(spark, data_dir))
 
 

@@ -42,11 +42,13 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row reconciling the gate: staged, clean and quarantined rows."""
     run = _run(spark, data_dir)
     return quality.gate_counts(run.staged, run.clean, run.quarantine)
 
 
 def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined rows per failed rule, a row counting under every rule it fails, largest first."""
     return quality.reason_counts(_run(spark, data_dir).quarantine)
 
 
@@ -64,10 +66,12 @@ SELECT reason, n FROM r WHERE n > 0 ORDER BY n DESC
 
 
 def quarantine_reason_set_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distinct reason list: the (row, reason) pairs it accounts for and its true row count."""
     return quality.reason_set_counts(_run(spark, data_dir).quarantine)
 
 
 def duplicate_copies_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction ID delivered more than once, with copies, distinct versions and time spread."""
     return quality.duplicate_copies(_run(spark, data_dir).staged)
 
 
@@ -86,6 +90,7 @@ FROM v GROUP BY transaction_id HAVING SUM(k) > 1
 
 
 def layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and fraud rate of every layer from staging to the mart, for lineage reconciliation."""
     run = _run(spark, data_dir)
     layers = [
         ("stg_transactions", run.staged),
@@ -133,6 +138,8 @@ WINDOW w AS (PARTITION BY customer_id ORDER BY transaction_dt ASC NULLS LAST, tr
 
 
 def feature_separation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fraud label: rows and the mean velocity, gap, late-night and out-of-region values,
+    rounded half away from zero, to check that the features separate the classes."""
     f = _run(spark, data_dir).features
     return (
         f.groupBy(C.LABEL)
@@ -158,6 +165,8 @@ MULTI_WINDOWS = {
 
 
 def velocity_counts_multi_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing activity of every clean row over 15 minutes, 1 hour, 6 hours, 24 hours and
+    7 days, same-time rows included; the house account takes the bucketed path."""
     clean = _run(spark, data_dir).clean
     counts = feat.customer_features(
         clean.select(C.TXN_ID, C.CUSTOMER_ID, C.TXN_DT, C.TXN_AMT),
@@ -167,6 +176,7 @@ def velocity_counts_multi_window(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def customer_spend_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: clean rows, mean and sample deviation of the amount, first and last time."""
     clean = _run(spark, data_dir).clean
     return clean.groupBy(C.CUSTOMER_ID).agg(
         F.count(F.lit(1)).alias("txn_count"),
@@ -178,6 +188,8 @@ def customer_spend_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_in_time_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend deviation of each clean row against the customer's earlier rows only, with the
+    number of earlier rows; later arrivals never change it."""
     clean = _run(spark, data_dir).clean
     out = feat.customer_features(
         clean.select(C.TXN_ID, C.CUSTOMER_ID, C.TXN_DT, C.TXN_AMT),
@@ -187,6 +199,8 @@ def point_in_time_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_model_inputs_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filled history features: gap with the table maximum, prior mean with the row's
+    own amount, z-score with 0."""
     filled = impute_model_inputs(_run(spark, data_dir).features)
     return filled.select(C.TXN_ID, feat.GAP, feat.PRIOR_MEAN, feat.ZSCORE)
 
@@ -218,11 +232,13 @@ FROM card_transactions t JOIN bank_customers c ON t.customer_id = c.customer_id
 # --- saved model -----------------------------------------------------------------
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scaled model input vector of every feature row, laid out by the saved term table."""
     run = _run(spark, data_dir)
     return _model_matrix(run.features, run.terms)
 
 
 def saved_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's score of every clean row and its flag at the mart threshold 0.90."""
     return _run(spark, data_dir).scored.select(C.TXN_ID, C.CUSTOMER_ID, C.LABEL, SCORE, FLAG)
 
 
@@ -231,22 +247,27 @@ def _predicted(scored: DataFrame, threshold: float) -> DataFrame:
 
 
 def confusion_counts(spark: SparkSession, data_dir: str, threshold: float = C.MART_THRESHOLD) -> DataFrame:
+    """tn, fp, fn and tp of the saved model's flags at ``threshold`` (default 0.90)."""
     return ev.confusion_counts(_predicted(_run(spark, data_dir).scored, threshold))
 
 
 def flag_metrics_at_threshold(spark: SparkSession, data_dir: str, threshold: float = C.MART_THRESHOLD) -> DataFrame:
+    """Flag rate, precision, recall and F1 of the saved model at ``threshold``."""
     return ev.metrics_at_thresholds(_run(spark, data_dir).scored, [threshold], score=SCORE)
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support, accuracy and averages at the 0.5 cutoff."""
     return ev.class_report(_predicted(_run(spark, data_dir).scored, C.EVAL_THRESHOLD))
 
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step-wise average precision of the saved model's scores, ties entering together."""
     return ev.average_precision(_run(spark, data_dir).scored, score=SCORE)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag rate, precision, recall and F1 at the fixed list of sweep thresholds, in one pass."""
     return ev.metrics_at_thresholds(_run(spark, data_dir).scored, C.SWEEP_THRESHOLDS, score=SCORE)
 
 
@@ -258,18 +279,23 @@ def _rate_row(spark: SparkSession, target: float, t, rate) -> DataFrame:
 
 
 def threshold_for_flag_rate(spark: SparkSession, data_dir: str, target_rate: float = 0.025) -> DataFrame:
+    """The exact interpolated score cutoff that flags ``target_rate`` of the rows, and the
+    share it actually flags."""
     scored = _run(spark, data_dir).scored
     t, rate = ev.threshold_for_rate(scored, target_rate, score=SCORE)
     return _rate_row(spark, target_rate, t, rate)
 
 
 def approx_threshold_for_flag_rate(spark: SparkSession, data_dir: str, target_rate: float = 0.025) -> DataFrame:
+    """A sketch-based cutoff for ``target_rate`` (rank error at most 1e-4 n) and the exact
+    share it flags."""
     scored = _run(spark, data_dir).scored
     t, rate = ev.approx_threshold_for_rate(scored, target_rate, score=SCORE)
     return _rate_row(spark, target_rate, t, rate)
 
 
 def operating_point_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics at the 0.5 cutoff, the mart cutoff 0.90 and the cutoff matched to the fraud rate."""
     scored = _run(spark, data_dir).scored
     fraud_rate = scored.filter(F.col(SCORE).isNotNull()).agg(F.avg(F.col(C.LABEL).cast("double"))).first()[0]
     matched, _ = ev.threshold_for_rate(scored, fraud_rate or 0.0, score=SCORE)
@@ -280,6 +306,7 @@ def operating_point_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_based_threshold(spark: SparkSession, data_dir: str, review_cost: float = 15.0) -> DataFrame:
+    """The score cutoff minimising review cost per flagged row plus missed fraud amount."""
     return ev.cost_based_threshold(_run(spark, data_dir).scored, review_cost, score=SCORE)
 
 
@@ -291,26 +318,32 @@ def build_mart_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def mart_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, flagged count and rate, fraud count and rate of the published mart."""
     return mt.summary(_run(spark, data_dir).mart)
 
 
 def mart_measures_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard measures per customer home region."""
     return mt.measures(_run(spark, data_dir).mart, ["customer_home_region"])
 
 
 def mart_measures_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard measures per transaction date (NULL dates form one group)."""
     return mt.measures(_run(spark, data_dir).mart, ["transaction_date"])
 
 
 def mart_measures_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard measures per hour of day (NULL hours form one group)."""
     return mt.measures(_run(spark, data_dir).mart, ["transaction_hour"])
 
 
 def south_region_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart rows the static South-region role may see."""
     return mt.role_view(_run(spark, data_dir).mart, "South")
 
 
 def south_role_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard measures per product line computed from the South-region view only."""
     return mt.measures(mt.role_view(_run(spark, data_dir).mart, "South"), ["product_line"])
 
 
@@ -322,6 +355,8 @@ def _default_principal(grants: DataFrame) -> str | None:
 def principal_region_view(
     spark: SparkSession, data_dir: str, principal: str | None = None, as_of: _dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
+    """The mart rows one analyst may see through active region grants at ``as_of``; without
+    a ``principal`` the alphabetically first one in the grant table is used."""
     run = _run(spark, data_dir)
     grants = run.table(GRANTS)
     who = principal if principal is not None else _default_principal(grants)
@@ -329,6 +364,8 @@ def principal_region_view(
 
 
 def principal_visible_counts(spark: SparkSession, data_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per analyst with an active grant: granted regions and the rows, fraud rows and flagged
+    rows those regions expose."""
     run = _run(spark, data_dir)
     return mt.principal_counts(run.mart, run.table(GRANTS), as_of)
 
@@ -336,12 +373,14 @@ def principal_visible_counts(spark: SparkSession, data_dir: str, as_of: _dt.date
 # --- model preparation ------------------------------------------------------------------
 
 def standardization_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and population deviation of every model input column over the complete feature rows."""
     f = _run(spark, data_dir).features
     rows = complete_rows(impute_model_inputs(f))
     return _std_stats(rows)
 
 
 def class_balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fraud label: rows and the balancing weight total / (2 x rows)."""
     return class_weights(_run(spark, data_dir).features)
 
 
@@ -367,8 +406,11 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 
 
 def customer_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: rows, fraud and flagged rows, flag share, highest and mean score and the
+    latest flagged time, from the saved-model mart."""
     return mt.customer_risk(_run(spark, data_dir).mart)
 
 
 def flagged_review_queue(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` highest-scoring flagged rows, the first list an analyst reviews."""
     return mt.review_queue(_run(spark, data_dir).mart, k)
