@@ -148,3 +148,24 @@ def test_collapsed_score_equals_explicit_elements(spark, small_dir, small_featur
             continue
         z = intercept + sum(w * e for w, e in zip(weights, elems))
         assert math.isclose(scores[tid], 1 / (1 + math.exp(-z)), rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_vectorised_paths_match_recursive_walk(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(400, 3))
+    rows = [(f"r{i:04d}", [float(v) for v in xi]) for i, xi in enumerate(x)]
+    df = spark.createDataFrame(rows, "k string, features array<double>")
+    forest = iforest.grow_trees(df, "k", trees=12, sample_size=64)
+
+    def walk(t, node, row, depth):
+        f = forest.feature[t, node]
+        if f < 0:
+            return forest.leaf_value[t, node]
+        nxt = forest.left[t, node] if row[f] <= forest.threshold[t, node] else forest.right[t, node]
+        return walk(t, nxt, row, depth + 1)
+
+    want = np.array([np.mean([walk(t, 0, row, 0) for t in range(forest.feature.shape[0])]) for row in x])
+    assert np.allclose(iforest.path_lengths(forest, x), want)
+    scored = {r["k"]: r["anomaly_score"] for r in iforest.score_rows(df, forest).collect()}
+    got = np.array([scored[f"r{i:04d}"] for i in range(len(x))])
+    assert np.allclose(got, np.power(2.0, -want / iforest.c_factor(64)))
