@@ -96,10 +96,8 @@ def clean_rows(tagged: DataFrame) -> DataFrame:
 
 def gate_counts(staged: DataFrame, clean: DataFrame, quarantine: DataFrame) -> DataFrame:
     """One row reconciling the gate: total, clean and quarantined rows."""
-    total = staged.agg(F.count(F.lit(1)).alias("total_rows"))
-    n_clean = clean.agg(F.count(F.lit(1)).alias("clean_rows"))
-    n_quar = quarantine.agg(F.count(F.lit(1)).alias("quarantined_rows"))
-    return total.crossJoin(n_clean).crossJoin(n_quar)
+    counts = [(staged.count(), clean.count(), quarantine.count())]
+    return staged.sparkSession.createDataFrame(counts, "total_rows bigint, clean_rows bigint, quarantined_rows bigint")
 
 
 def reason_counts(quarantine: DataFrame) -> DataFrame:

@@ -134,11 +134,14 @@ def holdout_logistic_evaluation(spark: SparkSession, data_dir: str) -> DataFrame
     confusion counts at 0.5 on the test split."""
     run = _run(spark, data_dir)
     test = run.split.filter(F.col("split") == "test")
-    head = test.agg(F.count(F.lit(1)).alias("test_rows"), F.avg(F.col(C.LABEL).cast("double")).alias("test_fraud_rate"))
+    head = test.agg(F.count(F.lit(1)).alias("n"), F.avg(F.col(C.LABEL).cast("double")).alias("rate")).first()
     scored = run.test_scores.filter(F.col(SCORE).isNotNull())
-    ap = ev.average_precision(scored, score=SCORE).select("average_precision")
-    counts = ev.confusion_counts(scored, pred="prediction")
-    return head.crossJoin(ap).crossJoin(counts)
+    ap = ev.average_precision(scored, score=SCORE).first()["average_precision"]
+    c = ev.confusion_counts(scored, pred="prediction").first()
+    return spark.createDataFrame(
+        [(head["n"], head["rate"], ap, c["tn"], c["fp"], c["fn"], c["tp"])],
+        "test_rows bigint, test_fraud_rate double, average_precision double, tn bigint, fp bigint, fn bigint, tp bigint",
+    )
 
 
 def time_split_evaluation(spark: SparkSession, data_dir: str, cutoff: _dt.datetime = DEFAULT_TIME_CUTOFF) -> DataFrame:
@@ -150,12 +153,14 @@ def time_split_evaluation(spark: SparkSession, data_dir: str, cutoff: _dt.dateti
     test = run.features.filter(F.col(C.TXN_DT) >= t)
     terms = fit_terms(train)
     scored = cut_lineage(score_rows(test, terms, C.MART_THRESHOLD, SCORE, "prediction"))
-    head = train.agg(F.count(F.lit(1)).alias("train_rows")).crossJoin(
-        scored.agg(F.count(F.lit(1)).alias("test_rows"), F.avg(F.col(C.LABEL).cast("double")).alias("test_fraud_rate"))
+    head = scored.agg(F.count(F.lit(1)).alias("n"), F.avg(F.col(C.LABEL).cast("double")).alias("rate")).first()
+    ap = ev.average_precision(scored, score=SCORE).first()["average_precision"]
+    m = ev.binary_metrics(scored, pred="prediction").first()
+    return spark.createDataFrame(
+        [(train.count(), head["n"], head["rate"], ap, m["precision"], m["recall"])],
+        "train_rows bigint, test_rows bigint, test_fraud_rate double, average_precision double, "
+        "precision double, recall double",
     )
-    ap = ev.average_precision(scored, score=SCORE).select("average_precision")
-    m = ev.binary_metrics(scored, pred="prediction").select("precision", "recall")
-    return head.crossJoin(ap).crossJoin(m)
 
 
 def isolation_forest_flags(spark: SparkSession, data_dir: str) -> DataFrame:
