@@ -4,6 +4,7 @@ table instead of recomputing its plan."""
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,9 @@ GATE_LAYER = "dq_transactions"
 OUTCOME = "gate_outcome"
 
 
+log = logging.getLogger(__name__)
+
+
 class GateMismatch(RuntimeError):
     """The quality gate's outputs do not add up to its input."""
 
@@ -104,6 +108,14 @@ class PipelineRun:
         df = self._gate_read(self.gate_path)
         return df.filter(F.col(OUTCOME) == "quarantine").drop(OUTCOME)
 
+    @cached_property
+    def reason_report(self) -> dict[str, int]:
+        """Quarantined rows per failed rule, logged once per run."""
+        counts = {r["reason"]: int(r["n"]) for r in quality.reason_counts(self.quarantine).collect()}
+        log.info("gate: %s clean, %s quarantined, by reason %s",
+                 self.gate_counts.get("clean", 0), self.gate_counts.get("quarantine", 0), counts)
+        return counts
+
     # features, scores, mart ---------------------------------------------
     @cached_property
     def features(self) -> DataFrame:

@@ -37,8 +37,11 @@ def _run(spark: SparkSession, data_dir: str) -> PipelineRun:
 # --- quality gate ----------------------------------------------------------
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the clean and quarantine tables and returns the quarantine."""
-    return _run(spark, data_dir).quarantine
+    """Writes the clean and quarantine tables, checks that they add up to the staged
+    rows, logs the per-reason counts and returns the quarantine."""
+    run = _run(spark, data_dir)
+    run.reason_report
+    return run.quarantine
 
 
 def gate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
