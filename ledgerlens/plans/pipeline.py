@@ -108,9 +108,8 @@ class PipelineRun:
         df = self._gate_read(self.gate_path)
         return df.filter(F.col(OUTCOME) == "quarantine").drop(OUTCOME)
 
-    @cached_property
-    def reason_report(self) -> dict[str, int]:
-        """Quarantined rows per failed rule, logged once per run."""
+    def report_reasons(self) -> dict[str, int]:
+        """Quarantined rows per failed rule; also written to the log."""
         counts = {r["reason"]: int(r["n"]) for r in quality.reason_counts(self.quarantine).collect()}
         log.info("gate: %s clean, %s quarantined, by reason %s",
                  self.gate_counts.get("clean", 0), self.gate_counts.get("quarantine", 0), counts)

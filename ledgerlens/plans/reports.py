@@ -40,7 +40,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the clean and quarantine tables, checks that they add up to the staged
     rows, logs the per-reason counts and returns the quarantine."""
     run = _run(spark, data_dir)
-    run.reason_report
+    run.report_reasons()
     return run.quarantine
 
 
