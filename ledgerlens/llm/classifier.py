@@ -56,6 +56,7 @@ def document_vectors(texts: pa.Array, index: np.ndarray) -> np.ndarray:
         out[first : first + n, SIZE] = np.log1p(count)
         again = np.bincount(text[follows], words[follows] == words[follows - 1], minlength=n)
         out[first : first + n, SIZE + 1] = again / np.maximum(count, 1)
+        out[first : first + n][count == 0] = 0
     return out
 
 
