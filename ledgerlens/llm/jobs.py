@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import classifier, exact, mixture, neardup, packing, rules, secrets, tokenfile, warc
+from ledgerlens.llm import classifier, exact, mixture, neardup, packing, repeats, rules, secrets, tokenfile, warc
 from ledgerlens.llm.tokens import vocabulary_path
 from ledgerlens.session import cut_lineage, new_run_dir
 
@@ -99,3 +99,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.score(docs, model).select(
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes or more that
+    occur anywhere else."""
+    return repeats.remove_repeats(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
