@@ -19,6 +19,7 @@ VOCABULARY = "byte_bpe_50k.json"
 # White space as the tokenizer's own pattern defines it, beyond space and tab to return.
 _WIDE = "".join(map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 _SPACE = "\t-\r " + _WIDE
+_SPACE_SET = "\t\n\x0b\x0c\r " + _WIDE
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: A blank behind other white space: the tokenizer may join the two, so a text with one is
 #: cut by the pattern above and not simply at every blank.
@@ -44,6 +45,9 @@ class TokenEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        vocabulary = self.tokenizer.get_vocab()
+        self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)  # a character stands for a byte
+        self.widths[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.remember = remember
         self._forget()
 
@@ -56,10 +60,15 @@ class TokenEncoder:
 
     def _forget(self) -> None:
         self.places: dict[str, int] = {}
-        self.pool = np.zeros(1 << 20, np.uint16)
-        self.starts = np.zeros(1 << 16, np.int64)
-        self.lengths = np.zeros(1 << 16, np.int64)
-        self.used = 0
+        self.pool = np.zeros(0, np.uint16)
+        self.starts = np.zeros(0, np.int64)
+        self.lengths = np.zeros(0, np.int64)
+
+    def _remember(self, pieces: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.places.update(zip(pieces, range(len(self.places), len(self.places) + len(pieces))))
+        self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(lengths) - lengths])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.pool = np.concatenate([self.pool, ids.astype(np.uint16)])
 
     def _learn(self, pieces: list[str]) -> np.ndarray:
         """Places of distinct pieces in the pool of known ids."""
@@ -67,21 +76,23 @@ class TokenEncoder:
         if new and len(self.places) + len(new) > self.remember:
             self._forget()
             new = pieces
-        places = self.places
-        for i in range(0, len(new), 4096):
-            part = new[i : i + 4096]
-            for piece, coded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                ids, k = coded.ids, len(places)
-                if self.used + len(ids) > len(self.pool):
-                    self.pool = np.concatenate([self.pool, np.zeros(max(len(self.pool), len(ids)), np.uint16)])
-                if k == len(self.starts):
-                    self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-                    self.lengths = np.concatenate([self.lengths, np.zeros_like(self.lengths)])
-                self.pool[self.used : self.used + len(ids)] = ids
-                self.starts[k], self.lengths[k] = self.used, len(ids)
-                self.used += len(ids)
-                places[piece] = k
-        return np.fromiter((places[p] for p in pieces), np.int64, len(pieces))
+        # Pieces of one blank and more join up to a text that the tokenizer cuts just there;
+        # the tokens' bytes tell how many belong to each.  One long text is encoded faster.
+        plain = [p for p in new if p[:1] == " " and p[1:2].strip(_SPACE_SET)]
+        for i in range(0, len(plain), 100_000):
+            part = plain[i : i + 100_000]
+            texts = ["".join(part[k : k + 1000]) for k in range(0, len(part), 1000)]
+            coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            ids = np.concatenate([np.array(c.ids, np.int64) for c in coded])
+            ends = np.cumsum(np.fromiter((len(p.encode()) for p in part), np.int64, len(part)))
+            upto = np.searchsorted(np.cumsum(self.widths[ids]), ends) + 1
+            self._remember(part, ids, np.diff(upto, prepend=0))
+        odd = [p for p in new if p not in self.places]
+        if odd:
+            coded = [c.ids for c in self.tokenizer.encode_batch_fast(odd, add_special_tokens=False)]
+            lengths = np.array([len(c) for c in coded], np.int64)
+            self._remember(odd, np.array([i for c in coded for i in c], np.int64), lengths)
+        return np.fromiter(map(self.places.__getitem__, pieces), np.int64, len(pieces))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row (uint16) and the number of ids of each; a NULL
