@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import rolling
-from ledgerlens.llm.text import body
-from ledgerlens.session import cut_lineage, new_run_dir
+from ledgerlens.llm.text import body, for_join, only
+from ledgerlens.session import new_run_dir
 
 GRAM = 32
 _U = np.uint64
@@ -106,21 +106,32 @@ class RepeatIndex:
             rank, path = rank + 1, self._write(both.coalesce(max(1, both.rdd.getNumPartitions() // 2)))
         self.levels.append((rank, path))
 
+    def store(self, df: DataFrame) -> DataFrame:
+        """Like a checkpoint, at a fraction of the bytes."""
+        self.written += 1
+        path = f"{self.folder}/{self.written}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     def repeats(self, corpus: DataFrame) -> DataFrame:
         """``id``, ``start`` and ``number`` of all runs of stretches that occur elsewhere."""
         entries = self.spark.read.parquet(*[path for _, path in self.levels])
+        anchors = entries.groupBy("anchor").agg(
+            F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("mixed")
+        )
+        shared = for_join(anchors.filter("n > 1").select("anchor", "mixed"), 1_000_000)
+        met = self.store(entries.join(shared, "anchor"))
+        # An anchor that always stands in the same block repeats with all of it.
+        uniform = met.filter("NOT mixed").select("id", "start", "number")
+        mixed = met.filter("mixed")
         one = F.min(F.struct("id", "start", "number")).alias("one")
-        classes = cut_lineage(entries.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), one))
-        anchors = classes.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
-        mixed = anchors.filter("kinds > 1").select("anchor")
-        # Blocks that occur twice as a whole are repeats from end to end.
+        classes = self.store(mixed.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), one))
         equal = classes.filter("n > 1").select("anchor", "content")
-        found = entries.join(equal, ["anchor", "content"], "left_semi").select("id", "start", "number")
-        apart = classes.join(mixed, "anchor", "left_semi").select("anchor", "content", "one.*", "n")
-        stretches = cut_lineage(self._stretches(apart, corpus))
+        whole = mixed.join(equal, ["anchor", "content"], "left_semi").select("id", "start", "number")
+        stretches = self.store(self._stretches(classes.select("one.*", "n"), corpus))
         twice = stretches.groupBy("hash").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1").select("hash")
         partial = stretches.filter("NOT whole").join(twice, "hash", "left_semi")
-        return found.union(partial.select("id", "start", F.lit(1).alias("number")))
+        return uniform.union(whole).union(partial.select("id", "start", F.lit(1).alias("number")))
 
     def _stretches(self, apart: DataFrame, corpus: DataFrame) -> DataFrame:
         """The hash of every stretch in the given blocks; ``whole`` if its block is known to
@@ -144,7 +155,7 @@ class RepeatIndex:
 
         block = F.struct("start", "number", (F.col("n") > 1).cast("int").alias("whole"))
         wanted = apart.groupBy("id").agg(F.collect_list(block).alias("blocks"))
-        rows = corpus.join(wanted, "id").select("id", "text", "blocks")
+        rows = only(corpus, apart.select("id")).join(wanted, "id").select("id", "text", "blocks")
         return rows.mapInArrow(hashes, "hash long, id long, start int, whole boolean")
 
 
@@ -164,6 +175,7 @@ def remove_repeats(
     for k in range(batches):
         index.add(rows.filter(F.pmod(F.xxhash64("id"), F.lit(batches)) == k))  # by id: the order is of no account
     runs = index.repeats(rows).groupBy("id").agg(F.collect_list(F.struct("start", "number")).alias("runs"))
+    runs = index.store(runs)
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
@@ -189,7 +201,14 @@ def remove_repeats(
                 ["id", "n_bytes", "n_removed", "spans", "kept"],
             )
 
-    clean = rows.join(runs, "id", "left").mapInArrow(
+    # Texts without a repeat need not meet the list of runs, if that can be told beforehand.
+    touched = only(rows, runs.select("id"))
+    if touched is rows:
+        marked = rows.join(runs, "id", "left")
+    else:
+        others = rows.join(F.broadcast(runs.select("id")), "id", "left_anti")
+        marked = touched.join(runs, "id").unionByName(others, allowMissingColumns=True)
+    clean = marked.mapInArrow(
         cut, "id long, n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, kept binary"
     )
     return clean.select(

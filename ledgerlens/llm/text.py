@@ -38,3 +38,12 @@ def for_join(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     Beyond the bound Spark joins by a shuffle as usual."""
     stored = cut_lineage(df)
     return F.broadcast(stored) if stored.limit(max_rows + 1).count() <= max_rows else stored
+
+
+def only(df: DataFrame, ids: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """The rows of ``df`` whose ``id`` is in ``ids`` (id long), before they are shuffled if
+    the list is short enough to broadcast; all rows otherwise, for an inner join to sort out."""
+    stored = cut_lineage(ids.distinct())
+    if stored.limit(max_rows + 1).count() > max_rows:
+        return df
+    return df.join(F.broadcast(stored), "id", "left_semi")
