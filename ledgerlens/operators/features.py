@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import config as C
 from ledgerlens.functions import hour_flag, mismatch_flag
-from ledgerlens.operators.skew import hot_keys, in_keys
+from ledgerlens.operators.skew import hot_keys, split_hot
 from ledgerlens.session import cut_lineage
 
 GAP = "minutes_since_last_txn"
@@ -75,7 +75,6 @@ def customer_features(
     key: str = C.TXN_ID,
     amount: str = C.TXN_AMT,
     hot_rows: int = 20_000,
-    max_hot: int = 1000,
     hot_sample: float = 0.01,
     bucket_seconds: int = 3600,
 ) -> DataFrame:
@@ -83,7 +82,7 @@ def customer_features(
 
     ``key`` must be unique within an entity.  ``windows`` maps output column
     names to window lengths in seconds.  Entities with at least ``hot_rows`` rows
-    (the ``max_hot`` largest, found from a ``hot_sample`` share of the rows) take
+    (found from a ``hot_sample`` share of the rows) take
     the bucketed path described in the module docstring; both paths give the same
     values.
     """
@@ -92,14 +91,14 @@ def customer_features(
         windows=windows, sequence=sequence, zscore=zscore, point_in_time=point_in_time,
         entity=entity, ts=ts, key=key, amount=amount,
     )
-    hot = [k for k, _ in hot_keys(df, entity, hot_rows, max_hot, sample_share=hot_sample)] if hot_rows is not None else []
-    if not hot:
+    hot = None if hot_rows is None else hot_keys(df, entity, hot_rows, sample_share=hot_sample)
+    if hot is None or hot.isEmpty():
         return _windowed(df, **opts)
-    is_hot = in_keys(entity, hot)
-    cold_part = _windowed(df.filter(~is_hot), **opts)
+    busy, others = split_hot(df, entity, hot)
+    cold_part = _windowed(others, **opts)
     # The bucketed plan reads its input several times; store the hot rows once
     # instead of filtering them out of the whole table on every read.
-    hot_rows_df = cut_lineage(df.filter(is_hot))
+    hot_rows_df = cut_lineage(busy)
     hot_part = _bucketed(hot_rows_df, bucket_seconds=bucket_seconds, **opts)
     return cold_part.unionByName(hot_part)
 
@@ -124,7 +123,9 @@ def _windowed(df, *, windows, sequence, zscore, point_in_time, entity, ts, key,
     if point_in_time:
         before = seq.rowsBetween(Window.unboundedPreceding, -1)
         n_amt = F.count(F.col(amount)).over(before)
-        dev = F.nullif(F.stddev_samp(F.col(amount)).over(before), F.lit(0.0))
+        # Equal amounts have no deviation, whatever rounding makes of it.
+        varied = F.min(F.col(amount)).over(before) < F.max(F.col(amount)).over(before)
+        dev = F.when(varied, F.nullif(F.stddev_samp(F.col(amount)).over(before), F.lit(0.0)))
         out.append(F.count(F.lit(1)).over(before).cast("long").alias(PIT_COUNT))
         out.append(
             F.when(n_amt >= 2, F.try_divide(F.col(amount) - F.avg(F.col(amount)).over(before), dev)).alias(PIT_ZSCORE)
@@ -172,12 +173,16 @@ def _bucketed(df, *, windows, sequence, zscore, point_in_time, entity, ts, key,
             F.count(centred).alias("_n_amt"),
             F.sum(centred).alias("_s_amt"),
             F.sum(centred * centred).alias("_q_amt"),
+            F.min(real_amt).alias("_least"),
+            F.max(real_amt).alias("_most"),
         ]
     agg = stream.filter(F.col("_kind") >= 0).groupBy(entity, "_b").agg(*totals)
     earlier = Window.partitionBy(entity).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offset_cols = [c for c in agg.columns if c.startswith("_n_") or c.startswith("_s_") or c.startswith("_q_")]
     offsets = agg.select(
-        entity, "_b", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_o{c}") for c in offset_cols]
+        entity, "_b", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_o{c}") for c in offset_cols],
+        *([F.min("_least").over(earlier).alias("_o_least"), F.max("_most").over(earlier).alias("_o_most")]
+          if point_in_time else []),
     )
 
     in_bucket = Window.partitionBy(entity, "_b")
@@ -197,6 +202,8 @@ def _bucketed(df, *, windows, sequence, zscore, point_in_time, entity, ts, key,
             F.count(centred).over(before).alias("_l_n_amt"),
             F.coalesce(F.sum(centred).over(before), F.lit(0.0)).alias("_l_s_amt"),
             F.coalesce(F.sum(centred * centred).over(before), F.lit(0.0)).alias("_l_q_amt"),
+            F.min(real_amt).over(before).alias("_l_least"),
+            F.max(real_amt).over(before).alias("_l_most"),
         ]
     rows = stream.select("*", *local).filter(is_real).join(offsets, [entity, "_b"], "left")
 
@@ -218,9 +225,11 @@ def _bucketed(df, *, windows, sequence, zscore, point_in_time, entity, ts, key,
         q = F.col("_o_q_amt") + F.col("_l_q_amt")
         mean = F.col("_mean") + s / n
         var = F.greatest((q - s * s / n) / (n - 1), F.lit(0.0))
+        # Spark's least and greatest skip NULLs, so either side may have no earlier row.
+        varied = F.least("_o_least", "_l_least") < F.greatest("_o_most", "_l_most")
         out.append((F.col("_o_n_real") + F.col("_l_rows")).cast("long").alias(PIT_COUNT))
         out.append(
-            F.when(n >= 2, F.try_divide(F.col(amount) - mean, F.nullif(F.sqrt(var), F.lit(0.0)))).alias(PIT_ZSCORE)
+            F.when((n >= 2) & varied, F.try_divide(F.col(amount) - mean, F.nullif(F.sqrt(var), F.lit(0.0)))).alias(PIT_ZSCORE)
         )
     return rows.select(*[F.col(c) for c in columns], *out)
 

@@ -7,21 +7,18 @@ by a hash of their content and then by the content itself, so the choice never
 prefers a valid or an invalid copy and does not depend on partitioning.
 
 Copies of one ID meet in one window partition.  An ID with a very large number of
-copies is split over several partitions by the hash of the row: identical rows
-always share a partition, so within the partition that holds the ID's smallest
-ordering key exactly one row ranks first, and that key is found with a
-map-side-combined minimum over the hot IDs only.
+copies never meets in one place: its first row is a minimum that every task computes
+over its own copies before the shuffle.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import config as C
-from ledgerlens.operators.skew import hot_keys, in_keys
+from ledgerlens.operators.skew import hot_keys, split_hot
+from ledgerlens.session import cut_lineage
 
 REASONS = "failure_reasons"
 
@@ -34,6 +31,18 @@ def _order_keys(columns: list[str], id_col: str, ts_col: str) -> list[Column]:
     )
 
 
+def _rank_hot(copies: DataFrame, id_col: str, keys: list[Column]) -> DataFrame:
+    """Marks one row per hot ID as ``_first``.  The rows are numbered, so that identical ones
+    differ, and stored, so that the numbers hold."""
+    numbered = cut_lineage(copies.withColumn("_number", F.monotonically_increasing_id()))
+    best = F.struct(*[k.alias(f"_k{i}") for i, k in enumerate([*keys, F.col("_number")])])
+    # Each task sends one row per ID, whatever its number of copies.
+    winners = numbered.groupBy(id_col).agg(F.min(best).alias("_best"))
+    winners = winners.select(F.col("_best")[f"_k{len(keys)}"].alias("_winner"))
+    marked = numbered.join(winners, F.col("_number") == F.col("_winner"), "left")
+    return marked.withColumn("_first", F.col("_winner").isNotNull()).drop("_number", "_winner")
+
+
 def tag_failures(
     staged: DataFrame,
     *,
@@ -42,37 +51,21 @@ def tag_failures(
     category_col: str = C.CATEGORY,
     amount_col: str = C.TXN_AMT,
     hot_id_rows: int = 200_000,
-    max_hot_ids: int = 1000,
     hot_sample: float = 0.01,
 ) -> DataFrame:
     """Every staged row, unchanged, plus ``failure_reasons``: the names of the rules
     it fails, in rule order (an empty list for a clean row)."""
     columns = list(staged.columns)
     keys = _order_keys(columns, id_col, ts_col)
-    hot = hot_keys(staged, id_col, hot_id_rows, max_hot_ids, sample_share=hot_sample)
-    row_hash = F.xxhash64(*[F.col(c) for c in columns])
-
-    if hot:
-        salts = F.create_map(
-            *[x for key, rows in hot for x in (F.lit(key), F.lit(max(1, math.ceil(rows / hot_id_rows))))]
-        )
-        salt = F.coalesce(F.pmod(row_hash, F.element_at(salts, F.col(id_col))), F.lit(0))
+    hot = hot_keys(staged, id_col, hot_id_rows, sample_share=hot_sample)
+    by_id = Window.partitionBy(id_col).orderBy(*keys)
+    if hot.isEmpty():
+        ranked = staged.withColumn("_first", F.row_number().over(by_id) == 1)
     else:
-        salt = F.lit(0).cast("long")
-
-    ranked = staged.withColumn("_salt", salt).withColumn(
-        "_rank", F.row_number().over(Window.partitionBy(id_col, "_salt").orderBy(*keys))
-    )
-    first = F.col("_rank") == 1
-    if hot:
-        hot_ids = [k for k, _ in hot]
-        mins = (
-            staged.filter(in_keys(id_col, hot_ids))
-            .groupBy(id_col)
-            .agg(F.min(F.struct(*keys)).alias("_min_key"))
-        )
-        ranked = ranked.join(F.broadcast(mins), id_col, "left")
-        first = first & (F.col("_min_key").isNull() | F.struct(*keys).eqNullSafe(F.col("_min_key")))
+        copies, others = split_hot(staged, id_col, hot)
+        ranked = others.withColumn("_first", F.row_number().over(by_id) == 1)
+        ranked = ranked.unionByName(_rank_hot(copies, id_col, keys))
+    first = F.col("_first")
 
     reasons = F.array_compact(
         F.array(

@@ -5,36 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.session import cut_lineage
 
-def hot_keys(
-    df: DataFrame, key: str, min_rows: int, limit: int = 1000, *, sample_share: float = 0.01, seed: int = 17
-) -> list[tuple]:
-    """Up to ``limit`` values of ``key`` holding about ``min_rows`` rows or more, the
-    largest first, as (value, estimated rows) pairs.
+HOT_ROWS = "_hot_rows"
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int, *, sample_share: float = 0.01, seed: int = 17) -> DataFrame:
+    """The values of ``key`` holding about ``min_rows`` rows or more, with their estimated
+    number of rows in ``_hot_rows``, as a stored table.
 
     The estimate comes from a Bernoulli sample of ``sample_share`` of the rows, so
     the detection is one scan whose grouped count covers only the sampled rows;
     a key holding a large share of the data is found with near certainty.  A key
-    that is missed, or lies beyond ``limit``, simply takes the ordinary path, so
-    results never depend on the detection.  The bounded list is safe to collect
-    and broadcast.
+    that is missed takes the ordinary path, so results never depend on the detection.
     """
     share = min(1.0, max(sample_share, 0.0))
     sampled = df.select(key) if share >= 1.0 else df.select(key).sample(fraction=share, seed=seed)
     need = max(1, int(min_rows * share * 0.5)) if share < 1.0 else int(min_rows)
-    rows = (
-        sampled.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") >= F.lit(need))
-        .orderBy(F.desc("_rows"))
-        .limit(int(limit))
-        .collect()
-    )
-    return [(r[0], max(int(min_rows), int(r[1] / share))) for r in rows if r[0] is not None]
-
-
-def in_keys(col: str, keys: list) -> F.Column:
-    """NULL-safe membership test: False, never NULL, for a NULL key."""
-    if not keys:
-        return F.lit(False)
-    return F.coalesce(F.col(col).isin(list(keys)), F.lit(False))
+    counted = sampled.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    estimate = F.greatest(F.lit(int(min_rows)), (F.col("_n") / F.lit(share)).cast("long")).cast("long")
+    return cut_lineage(counted.filter(F.col("_n") >= need).select(key, estimate.alias(HOT_ROWS)))
+
+
+def split_hot(df: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of hot keys, and all others (NULL keys among them)."""
+    keys = hot.select(key)
+    return df.join(keys, key, "left_semi"), df.join(keys, key, "left_anti")

@@ -16,7 +16,7 @@ from ledgerlens.operators import iforest
 from ledgerlens.operators.logistic import fit_terms, load_terms, prepare_design, save_terms
 from ledgerlens.operators.mart import mart_rows
 from ledgerlens.operators.ordering import StoredValues
-from ledgerlens.operators.prep import complete_rows, impute_model_inputs
+from ledgerlens.operators.prep import complete_rows, has_all_inputs, impute_model_inputs
 from ledgerlens.operators.logistic import Expander
 from ledgerlens.operators.scoring import Term, compact_inputs, design_of, linear_score, read_terms, score_rows
 from ledgerlens.operators.split import stratified_split
@@ -60,8 +60,8 @@ class ModelRun(PipelineRun):
 
     @cached_property
     def forest_flags(self) -> DataFrame:
-        """Isolation-forest scores and flags of the complete test rows, with
-        scaling statistics from the train rows."""
+        """Isolation-forest scores and flags of all test rows, with scaling statistics
+        from the train rows.  A row that lacks a model input has no score and no flag."""
         train_rows = self.split.filter(F.col("split") == "train").drop("split")
         _, terms, gap_value = prepare_design(train_rows, levels_from=self.features, gap_from=self.features)
         prepared = complete_rows(impute_model_inputs(self.split, gap_value))
@@ -79,16 +79,20 @@ class ModelRun(PipelineRun):
             C.TXN_ID, C.LABEL, "anomaly_score",
             F.when(F.col("anomaly_score") > F.lit(cutoff), F.lit(1)).otherwise(F.lit(0)).cast("int").alias("is_anomaly"),
         )
-        return cut_lineage(flagged)
+        incomplete = impute_model_inputs(self.split, gap_value).filter(F.col("split") == "test")
+        incomplete = incomplete.filter(~has_all_inputs()).select(
+            C.TXN_ID, C.LABEL, F.lit(None).cast("double").alias("anomaly_score"), F.lit(0).cast("int").alias("is_anomaly")
+        )
+        return cut_lineage(flagged.unionByName(incomplete))
 
 
 def _run(spark: SparkSession, data_dir: str) -> ModelRun:
     return ModelRun(spark, data_dir)
 
 
-def fit_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fits the model, saves the bundle and returns its term table."""
-    run = _run(spark, data_dir)
+def fit_fraud_model(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+    """Fits the model, saves the bundle as the layer ``model_bundle`` and returns its term table."""
+    run = ModelRun(spark, data_dir, lake)
     return load_terms(spark, run.bundle_path).select(*TERM_COLUMNS)
 
 
@@ -106,14 +110,14 @@ def model_bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def build_fraud_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_fraud_mart(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
     """Refits on all clean rows, saves the bundle, scores the same rows, writes the
     mart and its CSV export, and returns the mart."""
-    run = _run(spark, data_dir)
+    run = ModelRun(spark, data_dir, lake)
     terms = read_terms(load_terms(spark, run.bundle_path))
     mart = mart_rows(score_rows(run.features, terms, C.MART_THRESHOLD))
     path = write_layer(mart, run.lake, "fraud_mart")
-    export_csv(spark.read.parquet(path), run.layer("exports/fraud_mart_csv"))
+    export_csv(spark.read.parquet(path), run.layer("exports/fraud_mart_csv"), single_file=False)
     return spark.read.parquet(path)
 
 
@@ -172,8 +176,10 @@ def _matched(run: ModelRun) -> DataFrame:
     spark = run.spark
     forest = run.forest_flags
     lr = run.test_scores
-    forest_rate = forest.agg(F.avg(F.col("is_anomaly").cast("double"))).first()[0] or 0.0
-    t, _ = ev.threshold_for_rate(lr, forest_rate, score=SCORE)
+    # Both models are measured on all test rows, but only scored ones can be flagged.
+    flagged = forest.agg(F.sum("is_anomaly")).first()[0] or 0
+    scored = lr.agg(F.count(SCORE)).first()[0]
+    t, _ = ev.threshold_for_rate(lr, min(1.0, flagged / max(scored, 1)), score=SCORE)
     lr_pred = lr.withColumn("prediction", threshold_flag(SCORE, t if t is not None else float("inf")))
     forest_m = ev.binary_metrics(forest.withColumn("prediction", F.col("is_anomaly")), pred="prediction")
     lr_m = ev.binary_metrics(lr_pred, pred="prediction")

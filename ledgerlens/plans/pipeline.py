@@ -7,27 +7,22 @@ from __future__ import annotations
 import logging
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlens import config as C
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import quality
 from ledgerlens.operators.mart import mart_rows
 from ledgerlens.operators.scoring import read_terms, score_rows
-from ledgerlens.session import new_run_dir
-from ledgerlens.sources.tables import layer_path, read_validated, write_layer
+from ledgerlens.session import default_lake
+from ledgerlens.sources.tables import new_version, read_validated, write_layer
 
 TRANSACTIONS = "card_transactions"
 CUSTOMERS = "bank_customers"
 GRANTS = "region_grants"
 TERMS = "scoring_terms"
 
-GATE_LAYER = "dq_transactions"
-OUTCOME = "gate_outcome"
-
-
 log = logging.getLogger(__name__)
 
 
@@ -54,7 +49,7 @@ class PipelineRun:
     ):
         self.spark = spark
         self.data_dir = data_dir
-        self.lake = lake or new_run_dir(spark)
+        self.lake = lake or default_lake(spark)
         self.transactions_path = transactions_path or table_path(data_dir, TRANSACTIONS)
         self.customers_path = customers_path or table_path(data_dir, CUSTOMERS)
         self.feature_opts = feature_opts
@@ -78,35 +73,29 @@ class PipelineRun:
 
     # quality gate ---------------------------------------------------------
     @cached_property
-    def gate_path(self) -> str:
-        """Writes the gate's output once, split by outcome into two partitions:
-        the clean table and the quarantine.  Checks that they add up."""
-        tagged = quality.tag_failures(self.staged)
-        outcome = F.when(F.size(quality.REASONS) > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
-        path = write_layer(tagged.withColumn(OUTCOME, outcome), self.lake, GATE_LAYER, partition_by=[OUTCOME])
-        counts = {r[0]: int(r[1]) for r in self._gate_read(path).groupBy(OUTCOME).count().collect()}
+    def gate(self) -> dict[str, DataFrame]:
+        """Writes the clean table and the quarantine, counting the rows on their way, and
+        checks that they add up to what was staged."""
+        tagged = quality.tag_failures(self.staged).persist()
+        counts, tables = {}, {}
+        for name, rows in (("clean", quality.clean_rows(tagged)), ("quarantine", quality.quarantine_rows(tagged))):
+            seen = Observation()
+            path = write_layer(rows.observe(seen, F.count(F.lit(1)).alias("n")), self.lake, f"dq_{name}_transactions")
+            counts[name], tables[name] = seen.get["n"], self.spark.read.parquet(path)
+        tagged.unpersist()
         total = self.staged.count()
-        if counts.get("clean", 0) + counts.get("quarantine", 0) != total:
-            raise GateMismatch(f"clean {counts.get('clean', 0)} + quarantined {counts.get('quarantine', 0)} != staged {total}")
+        if counts["clean"] + counts["quarantine"] != total:
+            raise GateMismatch(f"clean {counts['clean']} + quarantined {counts['quarantine']} != staged {total}")
         self.gate_counts = counts
-        return path
-
-    def _gate_read(self, path: str) -> DataFrame:
-        schema = T.StructType(
-            list(self.staged.schema.fields)
-            + [T.StructField(quality.REASONS, T.ArrayType(T.StringType())), T.StructField(OUTCOME, T.StringType())]
-        )
-        return self.spark.read.schema(schema).parquet(path)
+        return tables
 
-    @cached_property
+    @property
     def clean(self) -> DataFrame:
-        df = self._gate_read(self.gate_path)
-        return df.filter(F.col(OUTCOME) == "clean").drop(quality.REASONS, OUTCOME)
+        return self.gate["clean"]
 
-    @cached_property
+    @property
     def quarantine(self) -> DataFrame:
-        df = self._gate_read(self.gate_path)
-        return df.filter(F.col(OUTCOME) == "quarantine").drop(OUTCOME)
+        return self.gate["quarantine"]
 
     def report_reasons(self) -> dict[str, int]:
         """Quarantined rows per failed rule; also written to the log."""
@@ -132,4 +121,5 @@ class PipelineRun:
         return self.spark.read.parquet(path)
 
     def layer(self, name: str) -> str:
-        return layer_path(self.lake, name)
+        """A path for a new version of a layer that is not written by ``write_layer``."""
+        return new_version(self.lake, name)

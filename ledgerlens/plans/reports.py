@@ -22,7 +22,7 @@ from ledgerlens.operators import quality
 from ledgerlens.operators.prep import class_weights, complete_rows, impute_model_inputs
 from ledgerlens.operators.prep import standardization_stats as _std_stats
 from ledgerlens.operators.scoring import model_matrix as _model_matrix
-from ledgerlens.operators.skew import hot_keys, in_keys
+from ledgerlens.operators.skew import hot_keys, split_hot
 from ledgerlens.plans.pipeline import GRANTS, PipelineRun
 
 SCORE = "lr_fraud_score"
@@ -117,29 +117,6 @@ def build_transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).features
 
 
-CUSTOMER_FEATURES_SQL = """
-SELECT transaction_id, customer_id, product_line, transaction_dt, transaction_amt, card_type,
-       merchant_category, merchant_region, customer_home_region, merchant_distance_miles, is_fraud,
-       CASE WHEN transaction_dt IS NOT NULL THEN COUNT(transaction_dt) OVER (
-           PARTITION BY customer_id ORDER BY transaction_dt
-           RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW) - 1 END AS txns_last_1hr,
-       CASE WHEN transaction_dt IS NOT NULL THEN COUNT(transaction_dt) OVER (
-           PARTITION BY customer_id ORDER BY transaction_dt
-           RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND CURRENT ROW) - 1 END AS txns_last_24hr,
-       CASE WHEN transaction_dt IS NOT NULL THEN date_diff('minute',
-           date_trunc('minute', LAG(transaction_dt) OVER w), date_trunc('minute', transaction_dt)) END
-           AS minutes_since_last_txn,
-       AVG(transaction_amt) OVER (w ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS rolling_avg_amt_prior_5txns,
-       (transaction_amt - AVG(transaction_amt) OVER (PARTITION BY customer_id))
-           / NULLIF(STDDEV_SAMP(transaction_amt) OVER (PARTITION BY customer_id), 0)
-           AS amt_zscore_vs_customer_baseline,
-       CASE WHEN merchant_region <> customer_home_region THEN 1 ELSE 0 END AS is_out_of_region,
-       CASE WHEN hour(transaction_dt) IN (0, 1, 2, 3, 4) THEN 1 ELSE 0 END AS is_late_night
-FROM clean_transactions
-WINDOW w AS (PARTITION BY customer_id ORDER BY transaction_dt ASC NULLS LAST, transaction_id ASC)
-"""
-
-
 def feature_separation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fraud label: rows and the mean velocity, gap, late-night and out-of-region values,
     rounded half away from zero, to check that the features separate the classes."""
@@ -210,18 +187,19 @@ def impute_model_inputs_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inner lookup of each staged transaction's customer.  The customers with the
-    most transactions are joined through a broadcast of their few customer rows,
-    everything else through an ordinary join, so a house account holding a large
+    most transactions are joined with their few customer rows alone, which Spark
+    broadcasts, everything else through an ordinary join, so a house account holding a large
     share of rows never lands in one join task."""
     run = _run(spark, data_dir)
     txns = run.staged.select(C.TXN_ID, C.CUSTOMER_ID, C.TXN_DT, C.TXN_AMT)
     cust = run.customers.select(C.CUSTOMER_ID, "home_region", "product_line", "avg_txn_amt")
-    hot = [k for k, _ in hot_keys(txns, C.CUSTOMER_ID, 100_000, 1000)]
-    is_hot = in_keys(C.CUSTOMER_ID, hot)
-    cold = txns.filter(~is_hot).join(cust.filter(~is_hot), C.CUSTOMER_ID, "inner")
-    out = cold
-    if hot:
-        out = out.unionByName(txns.filter(is_hot).join(F.broadcast(cust.filter(is_hot)), C.CUSTOMER_ID, "inner"))
+    hot = hot_keys(txns, C.CUSTOMER_ID, 100_000)
+    if hot.isEmpty():
+        out = txns.join(cust, C.CUSTOMER_ID)
+    else:
+        busy, others = split_hot(txns, C.CUSTOMER_ID, hot)
+        few = cust.join(hot.select(C.CUSTOMER_ID), C.CUSTOMER_ID, "left_semi")
+        out = others.join(cust, C.CUSTOMER_ID).unionByName(busy.join(few, C.CUSTOMER_ID))
     return out.select(C.TXN_ID, C.CUSTOMER_ID, C.TXN_DT, C.TXN_AMT, "home_region", "product_line", "avg_txn_amt")
 
 

@@ -1,8 +1,8 @@
 """Where a job keeps the tables it writes.
 
-Layers are written under a shared folder.  On a cluster that folder is the one
-named by ``spark.checkpoint.dir`` (or an explicit ``lake`` argument); only a
-local-mode session without that setting gets a fresh folder of its own.
+Published layers go to a lake folder and stay there.  Intermediate tables go under
+``spark.checkpoint.dir``; only a local-mode session without that setting gets a fresh
+folder of its own for them.
 """
 
 from __future__ import annotations
@@ -27,8 +27,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
+def default_lake(spark: SparkSession) -> str:
+    """Where published layers live unless a job is told otherwise: the folder named by
+    ``spark.ledgerlens.lake``, or one in the warehouse."""
+    inside = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/ledgerlens"
+    return spark.conf.get("spark.ledgerlens.lake", inside)
+
+
 def new_run_dir(spark: SparkSession, name: str = "run") -> str:
-    """A fresh folder under the checkpoint root for the layers of one job run."""
+    """A fresh folder under the checkpoint root for what one job run need not keep."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/ledgerlens/{name}-{uuid.uuid4().hex[:12]}"
 

@@ -4,23 +4,23 @@ from ledgerlens.sources.export import export_csv, read_csv_as_text
 from ledgerlens.sources.landing import land_raw, landed_datasets, raw_inventory
 from ledgerlens.sources.tables import (
     SchemaMismatch,
+    current_version,
     layer_path,
-    read_layer,
-    read_table,
+    new_version,
     read_validated,
     write_layer,
 )
 
 __all__ = [
     "SchemaMismatch",
+    "current_version",
     "export_csv",
     "land_raw",
     "landed_datasets",
     "layer_path",
+    "new_version",
     "raw_inventory",
     "read_csv_as_text",
-    "read_layer",
-    "read_table",
     "read_validated",
     "write_layer",
 ]

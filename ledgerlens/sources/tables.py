@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -10,24 +13,22 @@ class SchemaMismatch(ValueError):
     """A file's columns or types differ from the declared schema."""
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
 def read_validated(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet at ``path`` and fail unless its columns and types are exactly
-    ``schema`` (names, order and types; nullability is not checked).  Every file's
-    footer is merged, so one file with an extra column or another type fails the
-    load instead of being coerced."""
-    try:
-        df = spark.read.option("mergeSchema", "true").parquet(path)
-    except Exception as err:
-        raise SchemaMismatch(f"{path}: files disagree on the schema: {err}") from err
-    found = [(f.name, f.dataType) for f in df.schema.fields]
+    """Read Parquet at ``path`` and fail unless the columns of every file are exactly those
+    of ``schema`` (names, order and types; nullability is not checked).
+
+    Only footers are read for the check, several at a time.  Merging them would not do: a
+    file that lacks a column would be read with NULLs in its place."""
+    df = spark.read.parquet(path)
     wanted = [(f.name, f.dataType) for f in schema.fields]
-    if found != wanted:
-        raise SchemaMismatch(f"{path}: expected {wanted}, found {found}")
+
+    def check(file: str) -> None:
+        found = [(f.name, f.dataType) for f in spark.read.parquet(file).schema.fields]
+        if found != wanted:
+            raise SchemaMismatch(f"{file}: expected {wanted}, found {found}")
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(check, df.inputFiles() or [path]))
     return df
 
 
@@ -35,15 +36,25 @@ def layer_path(lake: str, name: str) -> str:
     return f"{lake.rstrip('/')}/{name}"
 
 
-def write_layer(df: DataFrame, lake: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as layer ``name`` of ``lake``, replacing any previous version."""
-    path = layer_path(lake, name)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def new_version(lake: str, name: str) -> str:
+    """A path for the next version of a layer; later ones sort behind earlier ones."""
+    return f"{layer_path(lake, name)}/v{time.time_ns():020d}"
+
+
+def write_layer(df: DataFrame, lake: str, name: str) -> str:
+    """Write ``df`` as the new version of layer ``name`` and return its path.
+
+    Spark marks the version as complete when all of it is there, and only then does it
+    replace the one before; a failed write leaves the layer as it was."""
+    path = new_version(lake, name)
+    df.write.parquet(path)
     return path
 
 
-def read_layer(spark: SparkSession, lake: str, name: str) -> DataFrame:
-    return spark.read.parquet(layer_path(lake, name))
+def current_version(spark: SparkSession, lake: str, name: str) -> str:
+    """The path of a layer's latest complete version."""
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{layer_path(lake, name)}/v*/_SUCCESS")
+    found = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(fs_path)
+    if not found:
+        raise FileNotFoundError(f"{lake} has no complete version of {name}")
+    return max(str(f.getPath().getParent()) for f in found)

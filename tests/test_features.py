@@ -1,6 +1,7 @@
+import collections
 import math
+import statistics
 
-import duckdb
 import pytest
 
 from helpers import at, frame, txn
@@ -8,7 +9,6 @@ from ledgerlens import config as C
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import quality
 from ledgerlens.operators.prep import impute_model_inputs
-from ledgerlens.plans.reports import CUSTOMER_FEATURES_SQL
 
 # Hand-computed expectations: (id, 1h, 24h, gap, prior mean, z-score, late night).
 EXPECTED = {
@@ -85,19 +85,39 @@ def test_bucketed_path_matches_window_path(spark, odd_dir):
             assert _close(a[c], b[c], 1e-9), (tid, c, a[c], b[c])
 
 
-def test_features_match_sql(spark, small_dir):
+def test_features_match_a_loop_over_each_customer(spark, small_dir):
     clean = _clean(spark, f"{small_dir}/card_transactions.parquet")
-    ours = {r["transaction_id"]: r.asDict() for r in feat.build_features(clean).collect()}
-    con = duckdb.connect()
-    con.register("clean_transactions", clean.toPandas())
-    cur = con.execute(CUSTOMER_FEATURES_SQL)
-    names = [d[0] for d in cur.description]
-    theirs = {row[0]: dict(zip(names, row)) for row in cur.fetchall()}
-    assert ours.keys() == theirs.keys()
-    for tid, a in ours.items():
-        b = theirs[tid]
-        for c in C.FEATURE_COLUMNS:
-            assert _close(a[c], b[c], 1e-9), (tid, c, a[c], b[c])
+    ours = {r["transaction_id"]: r for r in feat.build_features(clean).collect()}
+    per = collections.defaultdict(list)
+    for r in ours.values():
+        per[r["customer_id"]].append(r)
+    minute = lambda t: t.replace(second=0, microsecond=0)
+    for rows in per.values():
+        rows.sort(key=lambda r: (r["transaction_dt"] is None, r["transaction_dt"] or 0, r["transaction_id"]))
+        amounts = [r["transaction_amt"] for r in rows if r["transaction_amt"] is not None]
+        dev = statistics.stdev(amounts) if len(set(amounts)) > 1 else None
+        for i, r in enumerate(rows):
+            t, x = r["transaction_dt"], r["transaction_amt"]
+            ages = [(t - o["transaction_dt"]).total_seconds() for o in rows if t and o["transaction_dt"]]
+            for name, span in (("txns_last_1hr", 3600), ("txns_last_24hr", 86400)):
+                assert r[name] == (sum(0 <= a <= span for a in ages) - 1 if t else None)
+            gap = (minute(t) - minute(rows[i - 1]["transaction_dt"])).total_seconds() // 60 if t and i else None
+            assert r[feat.GAP] == gap
+            before = [o["transaction_amt"] for o in rows[max(0, i - 5) : i] if o["transaction_amt"] is not None]
+            assert _close(r[feat.PRIOR_MEAN], statistics.fmean(before) if before else None, 1e-9)
+            z = (x - statistics.fmean(amounts)) / dev if dev and x is not None else None
+            assert _close(r[feat.ZSCORE], z, 1e-6)
+
+
+@pytest.mark.parametrize("opts", [dict(hot_rows=None), dict(hot_rows=1, hot_sample=1.0, bucket_seconds=3600)])
+def test_equal_earlier_amounts_have_no_deviation(spark, opts):
+    amounts = [10.1, 10.1, 10.1, 500.0, 10.1]
+    rows = [txn(str(i), "X", at(1, 3 + i, 0), a) for i, a in enumerate(amounts)]
+    got = feat.customer_features(frame(spark, rows), windows={}, point_in_time=True, **opts).collect()
+    scores = [r[feat.PIT_ZSCORE] for r in sorted(got, key=lambda r: r["transaction_id"])]
+    assert scores[:4] == [None] * 4
+    before = amounts[:4]
+    assert _close(scores[4], (10.1 - statistics.fmean(before)) / statistics.stdev(before), 1e-9)
 
 
 def test_velocity_windows_are_nested(spark, small_dir):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import config as C
 from ledgerlens.operators import mart as mt
-from ledgerlens.sources import SchemaMismatch, export_csv, land_raw, landed_datasets, raw_inventory, read_csv_as_text, read_validated
+from ledgerlens.sources import SchemaMismatch, current_version, export_csv, land_raw, landed_datasets, raw_inventory, read_csv_as_text, read_validated, write_layer
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +78,26 @@ def test_landing_replaces_only_its_period(spark, small_dir, tmp_path):
     assert per == got
 
 
+def test_empty_delivery_replaces_its_period(spark, small_dir, tmp_path):
+    root = str(tmp_path / "raw")
+    txns = spark.read.parquet(f"{small_dir}/card_transactions.parquet")
+    for period in ("05", "06"):
+        land_raw(txns, root, "transactions", period)
+    land_raw(txns.filter("false"), root, "transactions", "06")
+    got = {r["period"]: r["rows"] for r in landed_datasets(spark, root, {"transactions": True}).collect()}
+    assert got == {"05": txns.count()}
+
+
+def test_failed_write_keeps_the_version_before(spark, tmp_path):
+    lake = str(tmp_path)
+    first = write_layer(spark.range(3), lake, "layer")
+    with pytest.raises(Exception):
+        write_layer(spark.range(3).select(F.raise_error(F.lit("made to fail")).alias("id")), lake, "layer")
+    assert current_version(spark, lake, "layer").endswith(first)
+    second = write_layer(spark.range(4), lake, "layer")
+    assert current_version(spark, lake, "layer").endswith(second) and spark.read.parquet(first).count() == 3
+
+
 def test_schema_check_rejects_other_types(spark, small_dir, tmp_path):
     path = str(tmp_path / "bad")
     spark.createDataFrame([("x", 1)], "transaction_id string, customer_id int").write.parquet(path)
@@ -90,6 +110,11 @@ def test_schema_check_rejects_other_types(spark, small_dir, tmp_path):
     assert read_validated(spark, f"{mixed}/a", C.TRANSACTION_SCHEMA).count() == good.count()
     with pytest.raises(SchemaMismatch):
         read_validated(spark, f"{mixed}/*", C.TRANSACTION_SCHEMA)
+    short = str(tmp_path / "short")
+    good.write.parquet(f"{short}/a")
+    good.drop("merchant_distance_miles").write.parquet(f"{short}/b")
+    with pytest.raises(SchemaMismatch):
+        read_validated(spark, f"{short}/*", C.TRANSACTION_SCHEMA)
 
 
 def test_csv_export_round_trip(spark, tmp_path):
@@ -108,6 +133,20 @@ def test_csv_export_round_trip(spark, tmp_path):
     assert back["t1"]["s"] == "Grocery, fresh"
 
 
+def test_csv_keeps_text_and_times_exactly(spark, tmp_path):
+    #: Texts made up of what CSV readers and writers tend to change.
+    texts = [" both ends ", 'say "no"', "two\nlines", "back\\slash", "a,b", "'", None, "\t"]
+    rows = [(i, dt.datetime(2026, 3, 8, 2, 30, i), t) for i, t in enumerate(texts)]  # skipped hour in New York
+    df = spark.createDataFrame(rows, "id int, ts timestamp_ntz, s string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        back = read_csv_as_text(spark, export_csv(df, str(tmp_path / "csv")), df.columns).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(map(tuple, back)) == [(str(i), f"2026-03-08 02:30:{i:02d}", t) for i, _, t in rows]
+
+
 def test_customer_risk_and_review_queue_match_pandas(spark):
     import numpy as np
 
