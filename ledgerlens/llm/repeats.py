@@ -84,6 +84,11 @@ class RepeatIndex:
         entries.sortWithinPartitions("anchor", "content").write.parquet(path)
         return path
 
+    def _drop(self, path: str) -> None:
+        """Remove a table that this index wrote and has merged into another."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
     def add(self, batch: DataFrame) -> None:
         """Index the rows (id, text) of a new batch."""
         least = self.least
@@ -103,7 +108,10 @@ class RepeatIndex:
         while self.levels and self.levels[-1][0] == rank:
             _, older = self.levels.pop()
             both = self.spark.read.parquet(older, path)
-            rank, path = rank + 1, self._write(both.coalesce(max(1, both.rdd.getNumPartitions() // 2)))
+            merged = self._write(both.coalesce(max(1, both.rdd.getNumPartitions() // 2)))
+            self._drop(older)
+            self._drop(path)
+            rank, path = rank + 1, merged
         self.levels.append((rank, path))
 
     def store(self, df: DataFrame) -> DataFrame:
@@ -116,11 +124,11 @@ class RepeatIndex:
     def repeats(self, corpus: DataFrame) -> DataFrame:
         """``id``, ``start`` and ``number`` of all runs of stretches that occur elsewhere."""
         entries = self.spark.read.parquet(*[path for _, path in self.levels])
-        anchors = entries.groupBy("anchor").agg(
-            F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("mixed")
-        )
-        shared = for_join(anchors.filter("n > 1").select("anchor", "mixed"), 1_000_000)
-        met = self.store(entries.join(shared, "anchor"))
+        anchors = entries.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
+        shared = for_join(anchors.filter("n > 1").select("anchor"), 1_000_000)
+        met = self.store(entries.join(shared, "anchor", "left_semi"))
+        kinds = met.groupBy("anchor").agg((F.min("content") != F.max("content")).alias("mixed"))
+        met = met.join(for_join(kinds, 1_000_000), "anchor")
         # An anchor that always stands in the same block repeats with all of it.
         uniform = met.filter("NOT mixed").select("id", "start", "number")
         mixed = met.filter("mixed")
@@ -130,7 +138,7 @@ class RepeatIndex:
         whole = mixed.join(equal, ["anchor", "content"], "left_semi").select("id", "start", "number")
         stretches = self.store(self._stretches(classes.select("one.*", "n"), corpus))
         twice = stretches.groupBy("hash").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1").select("hash")
-        partial = stretches.filter("NOT whole").join(twice, "hash", "left_semi")
+        partial = stretches.filter("NOT whole").join(for_join(twice, 1_000_000), "hash", "left_semi")
         return uniform.union(whole).union(partial.select("id", "start", F.lit(1).alias("number")))
 
     def _stretches(self, apart: DataFrame, corpus: DataFrame) -> DataFrame:
