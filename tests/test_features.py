@@ -5,7 +5,6 @@ import statistics
 import pytest
 
 from helpers import at, frame, txn
-from ledgerlens import config as C
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import quality
 from ledgerlens.operators.prep import impute_model_inputs
