@@ -83,7 +83,9 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.logits(x).astype(np.float64) / self.temperature, -60, 60)))
 
 
-def fit(x: np.ndarray, y: np.ndarray, *, width: int = 32, epochs: int = 60, decay: float = 1e-3, seed: int = 5) -> QualityModel:
+def fit(
+    x: np.ndarray, y: np.ndarray, *, width: int = 32, epochs: int = 60, decay: float = 1e-3, seed: int = 5
+) -> QualityModel:
     """Train on labelled vectors with Adam; a fifth of them only sets the temperature."""
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(y))

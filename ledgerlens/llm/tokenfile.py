@@ -3,9 +3,10 @@
 A file is a row of frames.  A frame holds the documents of one Arrow batch: a fixed
 header, the documents' ids and token counts, the frame's token ids by falling frequency,
 and the tokens, as ranks in that list, in blocks of the adaptive range coder, each with its
-length and the CRC-32 of its ranks.  Any block can be decoded with its frame's list alone.  Spark's text writer stores the frames, with a line feed
-behind each, so files reach every store that Spark can write to and a lost task is simply
-written again.
+length and the CRC-32 of its ranks.  Any block can be decoded with its frame's list alone.
+
+Spark's text writer stores the frames, with a line feed behind each, so files reach every
+store that Spark can write to and a lost task is simply written again.
 """
 
 from __future__ import annotations
