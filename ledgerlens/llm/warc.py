@@ -84,7 +84,9 @@ def _reached(candidates: pd.DataFrame) -> pd.DataFrame:
         reached[jump[reached]] = True
         jump = jump[jump]
     record = np.where(reached, at, -1)
-    return c[["file", "block", "seq"]].assign(record=np.maximum.accumulate(record))
+    record = np.maximum.accumulate(record)
+    pieces = np.unique(record, return_inverse=True, return_counts=True)
+    return c[["file", "block", "seq"]].assign(record=record, pieces=pieces[2][pieces[1]])
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -109,13 +111,17 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     at = F.coalesce(F.sum("length").over(earlier), F.lit(0)) - len(OPENING)
     placed = index.withColumn("at", at).filter("at >= 0")
     placed = placed.select("file", "block", "seq", "at", (F.col("at") + len(OPENING) + F.col("needs")).alias("after"))
-    marks = placed.groupBy("file").applyInPandas(_reached, "file string, block long, seq long, record long")
-    parts = (
-        pieces.join(marks.filter("record >= 0"), ["file", "block", "seq"])
+    marks = placed.groupBy("file").applyInPandas(_reached, "file string, block long, seq long, record long, pieces long")
+    marks = cut_lineage(marks.filter("record >= 0"))
+    placed = lambda some: pieces.join(marks.filter(some), ["file", "block", "seq"])
+    # Few payloads hold an opening line; only their pieces have to be brought together.
+    joined = (
+        placed("pieces > 1")
         .groupBy("file", "record")
         .agg(F.sort_array(F.collect_list(F.struct("block", "seq", F.col("value").cast("binary").alias("value")))).alias("p"))
         .select(F.array_join(F.transform("p", lambda x: x["value"].cast("string")), OPENING).alias("value"))
     )
+    parts = placed("pieces = 1").select("value").union(joined)
     size = field(header, "Content-Length").cast("int")
     raw = F.col("value").cast("binary")
     return parts.select(
