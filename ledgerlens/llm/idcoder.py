@@ -160,8 +160,8 @@ def _decode(blocks: list[bytes], total: int) -> np.ndarray:
     n, steps = len(blocks), min(BLOCK, total)
     # Zeros follow each block, as many as damaged ones and the filling of the last may ask for.
     words = np.zeros((n, steps + 3), ">u4")
-    for k, b in enumerate(blocks):
-        words[k].view(np.uint8)[: len(b)] = np.frombuffer(b[: 4 * steps], np.uint8)
+    for row, b in zip(words.view(np.uint8), blocks):
+        row[: len(b)] = np.frombuffer(b, np.uint8)[: len(row)]
     flat = words.astype(_U).reshape(-1)
     at = np.arange(n) * (steps + 3)
     code, span = (flat[at] << _WORD) | flat[at + 1], np.full(n, (1 << 63) - 1, _U)
