@@ -13,7 +13,7 @@ from ledgerlens import config as C
 from ledgerlens.functions import ntz_literal, threshold_flag
 from ledgerlens.operators import evaluation as ev
 from ledgerlens.operators import iforest
-from ledgerlens.operators.logistic import fit_terms, load_terms, prepare_design, save_terms
+from ledgerlens.operators.logistic import fit_terms, load_terms, prepare_design, save_terms, terms_frame
 from ledgerlens.operators.mart import mart_rows
 from ledgerlens.operators.ordering import StoredValues
 from ledgerlens.operators.prep import complete_rows, has_all_inputs, impute_model_inputs
@@ -167,6 +167,38 @@ def time_split_evaluation(spark: SparkSession, data_dir: str, cutoff: _dt.dateti
     )
 
 
+def retrain_and_promote_model(
+    spark: SparkSession, data_dir: str, cutoff: _dt.datetime = DEFAULT_TIME_CUTOFF, lake: str | None = None
+) -> DataFrame:
+    """Refits the model on rows before ``cutoff`` and compares it with the saved one on the
+    complete rows from then on.
+
+    The model with the higher average precision becomes the layer ``current_model``, which
+    later runs load with ``PipelineRun(..., model="current_model")``; the saved one stays on a
+    tie.  Both stay loadable as ``refitted_model`` and ``saved_model``."""
+    run = ModelRun(spark, data_dir, lake)
+    refitted = fit_terms(run.features.filter(F.col(C.TXN_DT) < ntz_literal(cutoff)))
+    models = {"refitted": refitted, "saved": run.terms}
+    scored = run.features.filter(F.col(C.TXN_DT) >= ntz_literal(cutoff)).dropna(subset=[C.TXN_AMT, "merchant_distance_miles"])
+    for name, terms in models.items():
+        scored = score_rows(scored, terms, C.MART_THRESHOLD, f"{name}_score", f"{name}_flag")
+    scored = cut_lineage(scored.select(C.LABEL, *[f"{name}_{what}" for name in models for what in ("score", "flag")]))
+    rows = scored.count()
+    precision = {n: ev.average_precision(scored, score=f"{n}_score").first()["average_precision"] for n in models}
+    better = precision["refitted"] is not None and precision["refitted"] > (precision["saved"] or 0.0)
+    report = []
+    for name, terms in models.items():
+        m = ev.binary_metrics(scored, pred=f"{name}_flag").first()
+        promoted = better == (name == "refitted")
+        report.append((name, rows, precision[name], m["precision"], m["recall"], int(promoted)))
+        for layer in (f"{name}_model", *(["current_model"] if promoted else [])):
+            write_layer(terms_frame(spark, terms, name).coalesce(1), run.lake, layer)
+    return spark.createDataFrame(
+        report,
+        "model string, test_rows bigint, average_precision double, precision double, recall double, promoted bigint",
+    )
+
+
 def isolation_forest_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolation-forest scores of the test rows and flags at the training fraud rate."""
     return _run(spark, data_dir).forest_flags.select(C.TXN_ID, "anomaly_score", "is_anomaly")

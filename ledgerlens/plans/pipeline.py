@@ -16,7 +16,7 @@ from ledgerlens.operators import quality
 from ledgerlens.operators.mart import mart_rows
 from ledgerlens.operators.scoring import read_terms, score_rows
 from ledgerlens.session import default_lake
-from ledgerlens.sources.tables import new_version, read_validated, write_layer
+from ledgerlens.sources.tables import current_version, new_version, read_validated, write_layer
 
 TRANSACTIONS = "card_transactions"
 CUSTOMERS = "bank_customers"
@@ -45,6 +45,7 @@ class PipelineRun:
         *,
         transactions_path: str | None = None,
         customers_path: str | None = None,
+        model: str | None = None,
         **feature_opts,
     ):
         self.spark = spark
@@ -52,6 +53,7 @@ class PipelineRun:
         self.lake = lake or default_lake(spark)
         self.transactions_path = transactions_path or table_path(data_dir, TRANSACTIONS)
         self.customers_path = customers_path or table_path(data_dir, CUSTOMERS)
+        self.model = model
         self.feature_opts = feature_opts
 
     # inputs -------------------------------------------------------------
@@ -69,6 +71,9 @@ class PipelineRun:
 
     @cached_property
     def terms(self):
+        """The model to score with: the lake's layer ``model`` if one is named, else the saved table."""
+        if self.model:
+            return read_terms(self.spark.read.parquet(current_version(self.spark, self.lake, self.model)))
         return read_terms(self.table(TERMS))
 
     # quality gate ---------------------------------------------------------

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from ledgerlens import config as C
 from ledgerlens.operators.scoring import read_terms
 from ledgerlens.plans import modeling, refresh, synthetic
+from ledgerlens.plans.pipeline import PipelineRun
 from ledgerlens.sources import current_version
+from ledgerlens.sources.tables import SchemaMismatch
 
 
 def test_refresh_twice_over_generated_data(spark, small_dir, tmp_path):
@@ -39,3 +41,35 @@ def test_model_bundle_is_found_by_name(spark, small_dir, tmp_path):
     fitted = modeling.fit_fraud_model(spark, small_dir, str(tmp_path))
     stored = spark.read.parquet(current_version(spark, str(tmp_path), "model_bundle"))
     assert len(read_terms(stored)) == fitted.count()
+
+
+def test_the_better_model_is_what_later_runs_load(spark, odd_dir, tmp_path):
+    lake = str(tmp_path)
+    report = {r["model"]: r for r in modeling.retrain_and_promote_model(spark, odd_dir, lake=lake).collect()}
+    assert report.keys() == {"refitted", "saved"}
+    assert report["refitted"]["test_rows"] == report["saved"]["test_rows"] > 0
+    winner = "refitted" if report["refitted"]["average_precision"] > report["saved"]["average_precision"] else "saved"
+    assert {n: r["promoted"] for n, r in report.items()} == {n: int(n == winner) for n in report}
+    load = lambda name: PipelineRun(spark, odd_dir, lake, model=name).terms
+    assert load("current_model") == load(f"{winner}_model")
+    assert load("saved_model") == PipelineRun(spark, odd_dir, lake).terms != load("refitted_model")
+
+
+def test_late_and_corrected_deliveries(spark, small_dir, tmp_path):
+    table, lake = spark.read.parquet(f"{small_dir}/card_transactions.parquet"), str(tmp_path / "lake")
+    early, late = table.filter("transaction_dt < '2026-06-11'"), table.filter("transaction_dt >= '2026-06-11' OR transaction_dt IS NULL")
+
+    def take(name, rows, period):
+        rows.write.mode("overwrite").parquet(str(tmp_path / name))
+        return refresh.take_delivery(spark, str(tmp_path / name), period, small_dir, lake)
+
+    assert take("a", early.limit(100), "2026_06")["raw_rows"] == 100
+    assert take("b", late, "2026_07")["raw_rows"] == 100 + late.count()
+    last = take("c", early, "2026_06")
+    assert last["raw_rows"] == table.count() == last["clean_rows"] + last["quarantined_rows"]
+    whole = PipelineRun(spark, small_dir, str(tmp_path / "whole"))
+    assert last["mart_rows"] == whole.mart.count()
+    assert take("c", early, "2026_06") == last
+    with pytest.raises(SchemaMismatch):
+        take("d", early.drop("is_fraud"), "2026_06")
+    assert spark.read.parquet(current_version(spark, lake, "fraud_mart")).count() == last["mart_rows"]
