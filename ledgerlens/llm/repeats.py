@@ -12,8 +12,8 @@ log2(n) tables and each entry is rewritten about log2(n) times.  One scan over a
 brings equal anchors together.
 
 Where whole blocks are equal nothing else has to be compared.  Only where an anchor stands
-in blocks that differ, at the ends of a repeat or around an edit, one copy of each block is
-taken apart into its single stretches.
+in blocks that differ, at the ends of a repeat or around an edit, the bytes of one copy of
+each block are fetched and its single stretches compared.
 """
 
 from __future__ import annotations
@@ -65,15 +65,35 @@ def blocks(data: np.ndarray, bounds: np.ndarray, least: int) -> tuple[np.ndarray
     return text[first], first - bounds[text[first]], number, grams[anchor[at]], content
 
 
+def _hashed(part: pa.RecordBatch | pa.Table, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place in its document and hash of every stretch in blocks with their bytes."""
+    column = part["bytes"]
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    found: list[tuple[np.ndarray, ...]] = []
+    for first, data, bounds in rolling.slices(column):
+        number = np.diff(bounds) - least + 1
+        row = np.repeat(np.arange(len(number)), number)
+        within = np.arange(len(row)) - np.repeat(np.cumsum(number) - number, number)
+        at = bounds[row] + within
+        hashes = rolling.mix(rolling.Substrings(data).hash(at, at + least))
+        found.append((first + row, within, hashes))
+    row, within, hashes = (np.concatenate(c) for c in zip(*found))
+    return row, within + np.asarray(part["start"])[row], hashes
+
+
 class RepeatIndex:
     """Sorted tables of blocks, written under a folder of their own below the checkpoint
     folder.  ``corpus`` must hold the texts of all batches added so far when asked for
-    repeats; ids must be unique and not NULL."""
+    repeats; ids must be unique and not NULL.
+
+    The blocks around an anchor are compared side by side in one task, or stretch by stretch
+    over all tasks if there are more than ``crowd``.  Both find the same."""
 
     ENTRY = "anchor long, content long, id long, start int, number int"
 
-    def __init__(self, spark: SparkSession, *, least: int = 200):
-        self.spark, self.least, self.folder = spark, least, new_run_dir(spark, "repeats")
+    def __init__(self, spark: SparkSession, *, least: int = 200, crowd: int = 10_000):
+        self.spark, self.least, self.crowd = spark, least, crowd
+        self.folder = new_run_dir(spark, "repeats")
         self.levels: list[tuple[int, str]] = []  # rank and path, highest rank first
         self.written = 0
 
@@ -127,48 +147,117 @@ class RepeatIndex:
         anchors = entries.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
         shared = for_join(anchors.filter("n > 1").select("anchor"), 1_000_000)
         met = self.store(entries.join(shared, "anchor", "left_semi"))
-        kinds = met.groupBy("anchor").agg((F.min("content") != F.max("content")).alias("mixed"))
+        kinds = met.groupBy("anchor").agg(
+            (F.min("content") != F.max("content")).alias("mixed"), (F.count(F.lit(1)) > self.crowd).alias("crowded")
+        )
         met = met.join(for_join(kinds, 1_000_000), "anchor")
         # An anchor that always stands in the same block repeats with all of it.
         uniform = met.filter("NOT mixed").select("id", "start", "number")
         mixed = met.filter("mixed")
         one = F.min(F.struct("id", "start", "number")).alias("one")
-        classes = self.store(mixed.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), one))
-        equal = classes.filter("n > 1").select("anchor", "content")
+        classes = self.store(
+            mixed.groupBy("anchor", "content", "crowded").agg((F.count(F.lit(1)) > 1).alias("whole"), one)
+        )
+        equal = classes.filter("whole").select("anchor", "content")
         whole = mixed.join(equal, ["anchor", "content"], "left_semi").select("id", "start", "number")
-        stretches = self.store(self._stretches(classes.select("one.*", "n"), corpus))
-        twice = stretches.groupBy("hash").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1").select("hash")
-        partial = stretches.filter("NOT whole").join(for_join(twice, 1_000_000), "hash", "left_semi")
-        return uniform.union(whole).union(partial.select("id", "start", F.lit(1).alias("number")))
+        texts = self.store(self._texts(classes.select("anchor", "crowded", "whole", "one.*"), corpus))
+        return uniform.union(whole).union(self._within(texts)).union(self._crowded(texts))
 
-    def _stretches(self, apart: DataFrame, corpus: DataFrame) -> DataFrame:
-        """The hash of every stretch in the given blocks; ``whole`` if its block is known to
-        repeat as a whole."""
+    def _texts(self, apart: DataFrame, corpus: DataFrame) -> DataFrame:
+        """The given blocks with the bytes that their stretches cover."""
         least = self.least
 
-        def hashes(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def snippets(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in rows:
-                for k in range(part.num_rows):
-                    text = part.column(1).slice(k, 1)
-                    (_, data, _), = rolling.slices(text, 1 << 62)
-                    wanted = part.column(2)[k].values.flatten()
-                    start, number, whole = (np.asarray(c) for c in wanted)
-                    at = np.repeat(start - (np.cumsum(number) - number), number) + np.arange(number.sum())
-                    found = rolling.mix(rolling.Substrings(data).hash(at, at + least))
+                for first, data, bounds in rolling.slices(part.column(1)):
+                    wanted = part.column(2).slice(first, len(bounds) - 1)
+                    blocks = pa.RecordBatch.from_struct_array(wanted.flatten())
+                    text = np.repeat(np.arange(len(wanted)), np.asarray(wanted.value_lengths()))
+                    length = np.asarray(blocks["number"]).astype(np.int64) + least - 1
+                    ends = np.cumsum(length)
+                    at = np.repeat(bounds[text] + np.asarray(blocks["start"]) - (ends - length), length)
+                    offsets = np.concatenate([[0], ends]).astype(np.int32)
+                    covered = data[at + np.arange(len(at))]
                     yield pa.record_batch(
-                        [pa.array(found.view(np.int64)), pa.array(np.full(len(at), part.column(0)[k].as_py())),
-                         pa.array(at.astype(np.int32)), pa.array(np.repeat(whole, number) > 0)],
-                        ["hash", "id", "start", "whole"],
+                        [blocks["anchor"], blocks["crowded"], blocks["whole"], part.column(0).slice(first).take(pa.array(text)),
+                         blocks["start"], pa.Array.from_buffers(pa.binary(), len(text), [None, pa.py_buffer(offsets), pa.py_buffer(covered)])],
+                        ["anchor", "crowded", "whole", "id", "start", "bytes"],
                     )
 
-        block = F.struct("start", "number", (F.col("n") > 1).cast("int").alias("whole"))
-        wanted = apart.groupBy("id").agg(F.collect_list(block).alias("blocks"))
+        wanted = apart.groupBy("id").agg(
+            F.collect_list(F.struct("anchor", "crowded", "whole", "start", "number")).alias("blocks")
+        )
         rows = only(corpus, apart.select("id")).join(wanted, "id").select("id", "text", "blocks")
-        return rows.mapInArrow(hashes, "hash long, id long, start int, whole boolean")
+        return rows.mapInArrow(
+            snippets, "anchor long, crowded boolean, whole boolean, id long, start int, bytes binary"
+        )
+
+    def _within(self, texts: DataFrame) -> DataFrame:
+        """Runs of repeated stretches around anchors with few enough blocks to lie side by
+        side in a task.  Equal stretches share their anchor, so no other task knows more."""
+        least = self.least
+
+        def runs(part: pa.Table) -> pa.RecordBatch:
+            row, start, hashes = _hashed(part, least)
+            order = np.argsort(hashes, kind="stable")
+            same = hashes[order][1:] == hashes[order][:-1]
+            twice = np.zeros(len(row), bool)
+            twice[order[1:][same]] = twice[order[:-1][same]] = True
+            at = np.flatnonzero(twice & ~np.asarray(part["whole"])[row])
+            begins = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(row[at], prepend=-1) != 0))
+            number = np.diff(np.append(begins, len(at)))
+            at = at[begins]
+            ids = part["id"].combine_chunks().take(pa.array(row[at]))
+            return pa.record_batch(
+                [ids, pa.array(start[at].astype(np.int32)), pa.array(number.astype(np.int32))], ["id", "start", "number"]
+            )
+
+        def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rest = None
+            for part in parts:
+                if not part.num_rows:
+                    continue
+                table = pa.Table.from_batches([part])
+                table = pa.concat_tables([rest, table]) if rest is not None else table
+                anchors = np.asarray(table["anchor"])
+                last = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may go on
+                if last:
+                    yield runs(table.slice(0, last))
+                rest = table.slice(last)
+            if rest is not None:
+                yield runs(rest)
+
+        few = texts.filter("NOT crowded").select("anchor", "whole", "id", "start", "bytes")
+        return few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+            compare, "id long, start int, number int"
+        )
+
+    def _crowded(self, texts: DataFrame) -> DataFrame:
+        """The same around anchors with any number of blocks: their stretches are spread
+        and counted one by one."""
+        least = self.least
+
+        def single(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in parts:
+                if part.num_rows:
+                    row, start, hashes = _hashed(part, least)
+                    at = pa.array(row)
+                    yield pa.record_batch(
+                        [pa.array(hashes.view(np.int64)), part["id"].take(at), pa.array(start.astype(np.int32)),
+                         part["whole"].take(at)],
+                        ["hash", "id", "start", "whole"],
+                    )
+
+        many = texts.filter("crowded").select("whole", "id", "start", "bytes")
+        stretches = self.store(many.mapInArrow(single, "hash long, id long, start int, whole boolean"))
+        twice = stretches.groupBy("hash").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1").select("hash")
+        found = stretches.filter("NOT whole").join(for_join(twice, 1_000_000), "hash", "left_semi")
+        return found.select("id", "start", F.lit(1).alias("number"))
 
 
 def remove_repeats(
-    docs: DataFrame, *, least: int = 200, batches: int = 2, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, *, least: int = 200, batches: int = 2, crowd: int = 10_000, id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Every document without the bytes of its UTF-8 text that lie in a string of ``least``
     bytes starting anywhere else too, in another document or the same one.
@@ -179,7 +268,7 @@ def remove_repeats(
     documents enter the index in ``batches`` parts; the result does not depend on them.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), body(text_col).alias("text")).filter("id IS NOT NULL")
-    index = RepeatIndex(docs.sparkSession, least=least)
+    index = RepeatIndex(docs.sparkSession, least=least, crowd=crowd)
     for k in range(batches):
         index.add(rows.filter(F.pmod(F.xxhash64("id"), F.lit(batches)) == k))  # by id: the order is of no account
     runs = index.repeats(rows).groupBy("id").agg(F.collect_list(F.struct("start", "number")).alias("runs"))

@@ -43,8 +43,9 @@ class Substrings:
 
 def slices(texts: pa.Array, most: int = 1 << 22) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of texts of about ``most`` bytes together, a longer text alone: the number of the
-    first text, the bytes of all, and the texts' bounds in them.  NULL is empty."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    first text, the bytes of all, and the texts' bounds in them.  NULL is empty.  Takes text
+    or binary."""
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     if not len(texts):
         return
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]

@@ -34,11 +34,14 @@ def mosaic(spark):
     return spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
 
 
-@pytest.mark.parametrize("name, batches", [("mosaic", 1), ("mosaic", 5), ("odd_docs", 2), ("corpus", 2)])
-def test_removed_bytes_match_all_substrings(request, name, batches):
+@pytest.mark.parametrize(
+    "name, batches, crowd",
+    [("mosaic", 1, 10_000), ("mosaic", 5, 12), ("mosaic", 2, 0), ("odd_docs", 2, 10_000), ("corpus", 2, 10_000)],
+)
+def test_removed_bytes_match_all_substrings(request, name, batches, crowd):
     docs = request.getfixturevalue(name)
     texts = {r["doc_id"]: (r["text"] or "").encode() for r in docs.select("doc_id", "text").collect()}
-    rows = repeats.remove_repeats(docs, batches=batches).collect()
+    rows = repeats.remove_repeats(docs, batches=batches, crowd=crowd).collect()
     got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in rows}
     assert got == _kept(texts, 200)
 
