@@ -41,7 +41,7 @@ class Substrings:
         return (self.sums[end] - self.sums[start]) * _powers[1][: len(self.sums)][start]
 
 
-def slices(texts: pa.Array, most: int = 1 << 22) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def slices(texts: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of texts of about ``most`` bytes together, a longer text alone: the number of the
     first text, the bytes of all, and the texts' bounds in them.  NULL is empty.  Takes text
     or binary."""
