@@ -7,11 +7,11 @@ and the earliest dart per coordinate is kept.  Two documents keep the same dart
 probability equal to their weighted Jaccard similarity.  The number of darts depends on the
 signature's length and not on the document's.
 
-Documents that share a band of coordinates become neighbours in a sort, and each is
-compared with the few before it.  So a group of n near copies costs a multiple of n
-comparisons, not n squared: the order differs from band to band, and links add up to
-connected groups.  Signatures settle the clear cases; where they leave doubt, the texts
-decide.
+All documents that share a band of coordinates are compared.  Where few share one, their
+pairs become rows.  Bands shared by many tie documents to crowds, and a crowd is compared
+block by block, with one row per pair of blocks: a hub and its thousands of copies need
+every comparison, but not a row for each.  Signatures settle the clear cases; where they
+leave doubt, the shingles decide.
 """
 
 from __future__ import annotations
@@ -29,7 +29,10 @@ from ledgerlens.session import cut_lineage
 
 _U = np.uint64
 COORDINATES, ROWS = 128, 4
-NEIGHBOURS = 3
+#: Bands shared by more documents than this tie them to a crowd.
+CROWD = 8
+#: Documents and bytes of text in a block of a crowd, on average.
+BLOCK_DOCS, BLOCK_BYTES = 1024, 4 << 20
 
 
 def shingles(
@@ -57,13 +60,18 @@ def shingles(
     return text[begin], value[begin], weight
 
 
+def strips(text: np.ndarray, value: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of every unit of weight; equal ones make up what texts share."""
+    strip_text = np.repeat(text, weight)
+    copy = np.arange(len(strip_text)) - np.repeat(np.cumsum(weight) - weight, weight)
+    return strip_text, rolling.mix(np.repeat(value, weight) + copy.astype(_U) * _U(0x9E3779B97F4A7C15))
+
+
 def signatures(text: np.ndarray, value: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
     """The kept dart of every coordinate for each of ``n`` texts (uint32); texts without
     shingles have 0 everywhere."""
     k = COORDINATES
-    strip_text = np.repeat(text, weight)
-    copy = np.arange(len(strip_text)) - np.repeat(np.cumsum(weight) - weight, weight)
-    strip = rolling.mix(np.repeat(value, weight) + copy.astype(_U) * _U(0x9E3779B97F4A7C15))
+    strip_text, strip = strips(text, value, weight)
     total = np.bincount(strip_text, minlength=n)
     best = np.full(n * k, np.iinfo(np.uint64).max, np.uint64)
     todo = total > 0
@@ -116,27 +124,25 @@ def _signed(docs: DataFrame, width: int, weighted: bool) -> DataFrame:
     return rows.mapInArrow(sign, "id long, same long, bands array<long>, signature binary")
 
 
-def _neighbours(bands: DataFrame) -> DataFrame:
-    """Pairs of documents that stand close to each other in a sort by band key.  The sort's
-    ranges cut through large buckets, so no key is ever gathered in one task."""
+def _pairs(bands: DataFrame) -> DataFrame:
+    """All pairs of documents with a common band key, none of which more than ``CROWD`` share."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         old_keys, old_ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             keys = np.concatenate([old_keys, np.asarray(batch.column(0))])
-            ids = np.concatenate([old_ids, np.asarray(batch.column(2))])
+            ids = np.concatenate([old_ids, np.asarray(batch.column(1))])
             left, right = [], []
-            for step in range(1, NEIGHBOURS + 1):
+            for step in range(1, CROWD):
                 hit = np.flatnonzero(keys[step:] == keys[:-step])
                 hit = hit[hit + step >= len(old_keys)]
                 left.append(ids[hit])
                 right.append(ids[hit + step])
             a, b = np.concatenate(left), np.concatenate(right)
             yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-            old_keys, old_ids = keys[-NEIGHBOURS:], ids[-NEIGHBOURS:]
+            old_keys, old_ids = keys[1 - CROWD :], ids[1 - CROWD :]
 
-    rows = bands.select("key", F.xxhash64("id", "key").alias("turn"), "id")
-    ordered = rows.repartitionByRange("key", "turn").sortWithinPartitions("key", "turn")
+    ordered = bands.select("key", "id").repartition("key").sortWithinPartitions("key")
     return ordered.mapInArrow(pairs, "a long, b long").filter("a < b").distinct()
 
 
@@ -201,6 +207,98 @@ def _similar(pairs: DataFrame, docs: DataFrame, threshold: float, width: int, we
     return joined.mapInArrow(compare, "a long, b long")
 
 
+def _shared(texts: pa.Array, n: int, width: int, weighted: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The weight that each of the first ``n`` texts shares with each of the others, and the
+    weight of every text."""
+    found = []
+    for first, data, bounds in rolling.slices(texts):
+        text, strip = strips(*shingles(data, bounds, width, weighted))
+        found.append((first + text, strip))
+    text, strip = (np.concatenate(c) for c in zip(*found))
+    _, column = np.unique(strip, return_inverse=True)
+    left = text < n
+    both = (np.bincount(column[left], minlength=len(strip)) > 0) & (np.bincount(column[~left], minlength=len(strip)) > 0)
+    kept = np.flatnonzero(both[column])
+    kept = kept[np.argsort(column[kept], kind="stable")]
+    row, column = text[kept], (np.cumsum(both) - 1)[column[kept]]
+    shared = np.zeros((n, len(texts) - n), np.float32)
+    slab = 4096
+    for first in range(0, int(both.sum()), slab):
+        part = slice(*np.searchsorted(column, [first, first + slab]))
+        has = np.zeros((len(texts), slab), np.float32)
+        has[row[part], column[part] - first] = 1
+        shared += has[:n] @ has[n:].T
+    return shared, np.bincount(text, minlength=len(texts))
+
+
+def _resemble(
+    x: pa.RecordBatch, y: pa.RecordBatch, threshold: float, doubt: float, width: int, weighted: bool
+) -> np.ndarray:
+    """Which documents (signature, text) of one block resemble which of the other."""
+    sides = (np.frombuffer(b"".join(s["signature"].to_pylist()), "<u2").reshape(-1, COORDINATES) for s in (x, y))
+    agree = np.zeros((x.num_rows, y.num_rows), np.uint8)
+    for p, q in zip(*(np.ascontiguousarray(s.T) for s in sides)):
+        agree += p[:, None] == q
+    similar = agree >= COORDINATES * (threshold + doubt)
+    unclear = (agree >= COORDINATES * (threshold - doubt)) & ~similar
+    rows, columns = np.flatnonzero(unclear.any(axis=1)), np.flatnonzero(unclear.any(axis=0))
+    if len(rows):
+        texts = pa.concat_arrays([x["text"].take(pa.array(rows)), y["text"].take(pa.array(columns))])
+        shared, weight = _shared(texts, len(rows), width, weighted)
+        union = weight[: len(rows), None] + weight[len(rows) :] - shared
+        at = np.ix_(rows, columns)
+        similar[at] |= unclear[at] & (shared >= threshold * union - 1e-9)
+    return similar
+
+
+def _lowest(similar: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the ids of both sides, the smallest id they are connected to."""
+    none = np.iinfo(np.int64).max
+    while True:
+        low_x = np.minimum(x, np.where(similar, y, none).min(axis=1))
+        low_y = np.minimum(y, np.where(similar, low_x[:, None], none).min(axis=0))
+        if (low_x == x).all() and (low_y == y).all():
+            return x, y
+        x, y = low_x, low_y
+
+
+def _in_crowds(
+    crowds: DataFrame, signed: DataFrame, docs: DataFrame, threshold: float, doubt: float, width: int, weighted: bool
+) -> DataFrame:
+    """Documents that resemble others of their crowd: a connected id and the number of
+    ``links``, for each pair of blocks they were compared in."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                x, y = (pa.RecordBatch.from_struct_array(batch[side][k].values) for side in ("x", "y"))
+                similar = _resemble(x, y, threshold, doubt, width, weighted)
+                alone = batch["i"][k] == batch["j"][k]
+                if alone:  # both sides are the same block, in the same order
+                    np.fill_diagonal(similar, False)
+                ids = [np.asarray(x["id"]), np.asarray(y["id"])]
+                for axis, (id_, low) in enumerate(zip(ids, _lowest(similar, *ids))):
+                    links = similar.sum(axis=1 - axis)
+                    at = links > 0
+                    if not (alone and axis):
+                        yield pa.record_batch([pa.array(c[at]) for c in (id_, low, links)], ["id", "low", "links"])
+
+    texts = docs.join(for_join(crowds), "id").dropDuplicates(["id"])
+    members = cut_lineage(texts.join(signed.select("id", "signature"), "id"))
+    size = F.greatest(F.count(F.lit(1)) / BLOCK_DOCS, F.sum(F.octet_length("text")) / BLOCK_BYTES)
+    parts = members.groupBy("crowd").agg(F.ceil(size).alias("parts"))
+    blocks = cut_lineage(
+        members.join(for_join(parts), "crowd")
+        .groupBy("crowd", "parts", F.pmod(F.xxhash64("id"), "parts").alias("part"))
+        .agg(F.collect_list(F.struct("id", "signature", "text")).alias("members"))
+    )
+    left = blocks.select("crowd", F.col("part").alias("i"), F.expr("explode(sequence(part, parts - 1)) AS j"),
+                         F.col("members").alias("x"))
+    right = blocks.select("crowd", F.expr("explode(sequence(0L, part)) AS i"), F.col("part").alias("j"),
+                          F.col("members").alias("y"))
+    return left.join(right, ["crowd", "i", "j"]).mapInArrow(compare, "id long, low long, links long")
+
+
 def near_copies(
     docs: DataFrame, *, threshold: float = 0.8, width: int = 5, weighted: bool = False, id_col: str = "doc_id",
     text_col: str = "text",
@@ -222,18 +320,25 @@ def near_copies(
         signed.join(nodes, (signed["same"] == nodes["same"]) & (F.col("id") == F.col("node")), "left_semi")
         .dropDuplicates(["id"])
     )
-    pairs = _neighbours(distinct.select("id", F.explode("bands").alias("key")))
-    scored = cut_lineage(_agreement(pairs, distinct))
     doubt = 4 * (threshold * (1 - threshold) / COORDINATES) ** 0.5
-    clear = scored.filter(F.col("share") >= threshold + doubt)
-    known = components(clear)
+    bands = distinct.select("id", F.explode("bands").alias("key"))
+    shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
+    large = for_join(shared.filter(F.col("n") > CROWD).select("key", "first"))
+    crowds = components(bands.join(large, "key").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct())
+    crowds = cut_lineage(crowds.withColumnRenamed("root", "crowd"))
+    crowded = cut_lineage(_in_crowds(crowds, distinct, named, threshold, doubt, width, weighted))
+    # Pairs within a crowd are settled; the others are those that share a band with few.
+    crowd = lambda side: for_join(crowds.select(F.col("id").alias(side), F.col("crowd").alias(f"crowd_{side}")))
+    pairs = _pairs(bands.join(large, "key", "left_anti")).join(crowd("a"), "a", "left").join(crowd("b"), "b", "left")
+    pairs = pairs.filter("crowd_a IS NULL OR crowd_b IS NULL OR crowd_a != crowd_b").select("a", "b")
+    scored = cut_lineage(_agreement(pairs, distinct))
+    clear = scored.filter(F.col("share") >= threshold + doubt).select("a", "b")
     unclear = scored.filter((F.col("share") < threshold + doubt) & (F.col("share") >= threshold - doubt))
-    root = lambda side: known.select(F.col("id").alias(side), F.col("root").alias(f"root_{side}"))
-    open_ = unclear.join(root("a"), "a", "left").join(root("b"), "b", "left")
-    open_ = open_.filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
-    links = cut_lineage(clear.select("a", "b").union(_similar(cut_lineage(open_), named, threshold, width, weighted)))
-    groups = components(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
+    settled = _similar(unclear.select("a", "b"), named, threshold, width, weighted).distinct()
+    links = cut_lineage(clear.union(settled))
+    groups = components(links.union(crowded.select("id", "low")))
+    degree = links.select(F.explode(F.array("a", "b")).alias("id"), F.lit(1).cast("long").alias("links"))
+    degree = degree.union(crowded.select("id", "links")).groupBy("id").agg(F.sum("links").alias("links"))
     placed = (
         nodes.join(groups.withColumnRenamed("id", "node"), "node", "left")
         .join(degree.withColumnRenamed("id", "node"), "node", "left")
