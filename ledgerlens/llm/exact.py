@@ -75,8 +75,16 @@ def mark_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
 
 
 def drop_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns.  Documents without a copy never
-    leave the scan: only the ids to drop are joined."""
-    marks = mark_copies(docs, id_col=id_col, text_col=text_col)
-    gone = marks.filter(~F.col("kept")).select(F.col(id_col).alias("_gone")).distinct()
-    return docs.join(for_join(gone), docs[id_col] == F.col("_gone"), "left_anti")
+    """One row of each group of equal documents, and all rows without a copy, with all their
+    columns.  Rows are told apart by their text: an id may repeat, with the same text or
+    with others, or be NULL.  Rows without a copy never leave the scan."""
+    groups = for_join(copy_groups(docs, id_col=id_col, text_col=text_col).select(F.col("digest").alias("_digest")))
+    digest = F.unhex(F.sha2(normalised(docs[text_col]), 256))
+    single = docs.join(groups, digest == F.col("_digest"), "left_anti")
+    copies = docs.select(
+        digest.alias("_digest"),
+        F.struct(F.length(body(docs[text_col])), -docs[id_col]).alias("_rank"),
+        F.struct(*[docs[c] for c in docs.columns]).alias("_row"),
+    )
+    best = copies.join(groups, "_digest", "left_semi").groupBy("_digest").agg(F.max_by("_row", "_rank").alias("_row"))
+    return single.union(best.select("_row.*"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import rolling
-from ledgerlens.llm.text import body, for_join
+from ledgerlens.llm.text import body, for_join, numbered
 from ledgerlens.session import cut_lineage
 
 _U = np.uint64
@@ -361,7 +361,14 @@ def near_copies(
 
 
 def keep_one(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents less all but one of every group of near copies, columns as given."""
-    marks = near_copies(docs, id_col=id_col, **options)
-    gone = marks.filter(F.col(id_col) != F.col("group_id")).select(F.col(id_col).alias("_gone"))
-    return docs.join(for_join(gone), docs[id_col] == F.col("_gone"), "left_anti")
+    """The documents less all but one of every group of near copies, columns as given.
+
+    Every row counts as a document, also where ids repeat or are NULL.  The row with the
+    smallest id stays."""
+    rows = numbered(docs)
+    marks = near_copies(rows, id_col="_row", **options).filter("group_size > 1").select("_row", "group_id")
+    marks = cut_lineage(rows.select("_row", F.col(id_col).alias("id")).join(for_join(marks), "_row"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "_row"))["_row"]
+    kept = marks.groupBy("group_id").agg(first.alias("_row"))
+    gone = marks.join(for_join(kept.select("_row")), "_row", "left_anti").select("_row")
+    return rows.join(for_join(gone), "_row", "left_anti").select(*[rows[c] for c in docs.columns])

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import cut_lineage
+from ledgerlens.session import cut_lineage, new_run_dir
 
 #: A blank is a space or one of the control characters tab to carriage return.
 BLANKS = " \t\n\x0b\x0c\r"
@@ -40,6 +40,13 @@ def for_join(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     return F.broadcast(stored) if stored.limit(max_rows + 1).count() <= max_rows else stored
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a number of its own for every row, ``_row``, stored so that it stays."""
+    path = new_run_dir(df.sparkSession, "numbered")
+    df.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def only(df: DataFrame, ids: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """The rows of ``df`` whose ``id`` is in ``ids`` (id long), before they are shuffled if
     the list is short enough to broadcast; all rows otherwise, for an inner join to sort out."""
