@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import rolling
-from ledgerlens.llm.text import body, for_join, only
+from ledgerlens.llm.text import body, for_join, numbered, only
 from ledgerlens.session import new_run_dir
 
 GRAM = 32
@@ -264,10 +264,12 @@ def remove_repeats(
 
     Returns id, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed), ``spans`` (their
     start and end) and ``kept`` (binary, the rest joined).  All copies of a passage go.
-    NULL texts are empty; rows without an id are left out, and ids must be unique.  The
-    documents enter the index in ``batches`` parts; the result does not depend on them.
+    NULL texts are empty.  Every row is a document of its own, also where ids repeat or are
+    NULL.  The documents enter the index in ``batches`` parts; the result does not depend on
+    them.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), body(text_col).alias("text")).filter("id IS NOT NULL")
+    rows = numbered(docs.select(F.col(id_col).cast("long").alias("name"), body(text_col).alias("text")))
+    rows = rows.select(F.col("_row").alias("id"), "text", "name")
     index = RepeatIndex(docs.sparkSession, least=least, crowd=crowd)
     for k in range(batches):
         index.add(rows.filter(F.pmod(F.xxhash64("id"), F.lit(batches)) == k))  # by id: the order is of no account
@@ -305,7 +307,7 @@ def remove_repeats(
     else:
         others = rows.join(F.broadcast(runs.select("id")), "id", "left_anti")
         marked = touched.join(runs, "id").unionByName(others, allowMissingColumns=True)
-    clean = marked.mapInArrow(
+    clean = marked.select("name", "text", "runs").mapInArrow(
         cut, "id long, n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, kept binary"
     )
     return clean.select(

@@ -46,6 +46,16 @@ def test_removed_bytes_match_all_substrings(request, name, batches, crowd):
     assert got == _kept(texts, 200)
 
 
+def test_ids_may_repeat_or_be_missing(spark):
+    """Rows made up for the test: a passage shared with a row without an id, and an id with two texts."""
+    rng = random.Random(2)
+    one, two, three = ("".join(rng.choices("abcdefgh", k=300)) for _ in range(3))
+    rows = [(1, one + "#"), (None, "%" + one), (2, "short"), (2, three + two), (3, two)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = collections.Counter((r["doc_id"], bytes(r["kept"])) for r in repeats.remove_repeats(docs).collect())
+    assert got == collections.Counter([(1, b"#"), (None, b"%"), (2, b"short"), (2, three.encode()), (3, b"")])
+
+
 def test_empty_table_and_levels(spark, no_docs, mosaic):
     assert repeats.remove_repeats(no_docs).count() == 0
     index = repeats.RepeatIndex(spark)
