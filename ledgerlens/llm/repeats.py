@@ -1,4 +1,4 @@
-"""Long passages that repeat within or across documents, found with a growing suffix index.
+"""Long passages that repeat within or across documents, found with a growing index of anchors.
 
 A suffix array of every byte of a corpus would be far larger than the corpus.  The index is
 sparse instead: of the suffixes that start in any stretch of ``least`` bytes it holds the
