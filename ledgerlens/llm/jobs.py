@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import classifier, exact, mixture, neardup, packing, repeats, rules, secrets, tokenfile, warc
+from ledgerlens.llm import classifier, exact, mixture, neardup, packing, repeats, rules, secrets, sharding, tokenfile, warc
 from ledgerlens.llm.tokens import vocabulary_path
 from ledgerlens.session import cut_lineage, new_run_dir
 
@@ -107,3 +107,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.remove_repeats(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all documents to 16 shards of nearly equal size, equal texts to the same one."""
+    return sharding.shard(_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
