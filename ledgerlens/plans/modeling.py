@@ -33,6 +33,9 @@ DEFAULT_TIME_CUTOFF = _dt.datetime(2026, 6, 22, 0, 0, 0)
 class ModelRun(PipelineRun):
     """A pipeline run with the modelling layers on top."""
 
+    test_share = 0.3
+    seed = 42
+
     @cached_property
     def fitted_terms(self) -> list[Term]:
         """The logistic model fitted on all feature rows."""
@@ -44,8 +47,9 @@ class ModelRun(PipelineRun):
 
     @cached_property
     def split(self) -> DataFrame:
-        path = write_layer(stratified_split(self.features), self.lake, "features_split")
-        return self.spark.read.parquet(path)
+        """The feature rows as ``train`` and ``test``, drawn by ``seed`` with ``test_share`` of each class."""
+        how = {"test_share": self.test_share, "seed": self.seed}
+        return self.stored("features_split", lambda: stratified_split(self.features, **how), how)
 
     @cached_property
     def holdout_terms(self) -> list[Term]:
@@ -92,7 +96,7 @@ def _run(spark: SparkSession, data_dir: str) -> ModelRun:
 
 def fit_fraud_model(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
     """Fits the model, saves the bundle as the layer ``model_bundle`` and returns its term table."""
-    run = ModelRun(spark, data_dir, lake)
+    run = ModelRun(spark, data_dir, lake, publish=True)
     return load_terms(spark, run.bundle_path).select(*TERM_COLUMNS)
 
 
@@ -113,7 +117,7 @@ def model_bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_fraud_mart(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
     """Refits on all clean rows, saves the bundle, scores the same rows, writes the
     mart and its CSV export, and returns the mart."""
-    run = ModelRun(spark, data_dir, lake)
+    run = ModelRun(spark, data_dir, lake, publish=True)
     terms = read_terms(load_terms(spark, run.bundle_path))
     mart = mart_rows(score_rows(run.features, terms, C.MART_THRESHOLD))
     path = write_layer(mart, run.lake, "fraud_mart")
@@ -121,9 +125,11 @@ def build_fraud_mart(spark: SparkSession, data_dir: str, lake: str | None = None
     return spark.read.parquet(path)
 
 
-def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 70/30 split of the feature rows with exact class quotas, decided by the seed."""
-    return _run(spark, data_dir).split.select(C.TXN_ID, "split")
+def stratified_holdout_split(spark: SparkSession, data_dir: str, test_share: float = 0.3, seed: int = 42) -> DataFrame:
+    """The split of the feature rows with exact class quotas, decided by the seed."""
+    run = _run(spark, data_dir)
+    run.test_share, run.seed = test_share, seed
+    return run.split.select(C.TXN_ID, "split")
 
 
 def split_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,6 +258,6 @@ def compare_fraud_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_mart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the saved-model mart as one CSV file and reads it back as text."""
-    run = PipelineRun(spark, data_dir)
+    run = PipelineRun(spark, data_dir, publish=True)
     path = export_csv(run.mart, run.layer("exports/fraud_mart_csv"), single_file=True)
     return read_csv_as_text(spark, path, C.MART_COLUMNS)

@@ -1,22 +1,35 @@
-"""The batch pipeline as one object: each layer is computed once per run, written
-under the run's lake folder and read back, so later steps start from a stored
-table instead of recomputing its plan."""
+"""The batch pipeline as one object.
+
+Each layer is stored with a key of what it is made of: the input files, the library's version
+and whatever else shaped it.  A run reads the stored layer with its key and computes one only
+where there is none, so reports over the same input share their layers.  Only runs that
+publish write to the lake; others keep what they had to compute in the checkpoint folder."""
 
 from __future__ import annotations
 
+import hashlib
 import logging
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens import __version__
 from ledgerlens import config as C
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import quality
 from ledgerlens.operators.mart import mart_rows
 from ledgerlens.operators.scoring import read_terms, score_rows
-from ledgerlens.session import default_lake
-from ledgerlens.sources.tables import current_version, new_version, read_validated, write_layer
+from ledgerlens.session import checkpoint_root, default_lake
+from ledgerlens.sources.tables import (
+    current_version,
+    fingerprint,
+    new_version,
+    read_validated,
+    version_made_of,
+    write_layer,
+)
 
 TRANSACTIONS = "card_transactions"
 CUSTOMERS = "bank_customers"
@@ -35,7 +48,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 class PipelineRun:
-    """Lazily computed layers of one pipeline run over the tables in ``data_dir``."""
+    """Lazily computed layers of one pipeline run over the tables in ``data_dir``.
+
+    With ``publish`` its layers become the current ones of the lake.  With ``afresh`` every
+    layer is computed, whatever is stored.  ``inputs`` names the input where the transactions
+    are a copy of it; by default it is the fingerprint of the transaction files."""
 
     def __init__(
         self,
@@ -46,6 +63,9 @@ class PipelineRun:
         transactions_path: str | None = None,
         customers_path: str | None = None,
         model: str | None = None,
+        publish: bool = False,
+        afresh: bool = False,
+        inputs: str | None = None,
         **feature_opts,
     ):
         self.spark = spark
@@ -54,8 +74,30 @@ class PipelineRun:
         self.transactions_path = transactions_path or table_path(data_dir, TRANSACTIONS)
         self.customers_path = customers_path or table_path(data_dir, CUSTOMERS)
         self.model = model
+        self.publish = publish
+        self.afresh = afresh
+        self.inputs = inputs or fingerprint(spark, self.transactions_path)
         self.feature_opts = feature_opts
 
+    # stored layers --------------------------------------------------------
+    @property
+    def _kept(self) -> str:
+        return f"{checkpoint_root(self.spark).rstrip('/')}/ledgerlens/layers"
+
+    def stored(self, name: str, compute: Callable[[], DataFrame], *made_of: object) -> DataFrame:
+        """The layer ``name`` of this run's input, computed only if it is not stored yet."""
+        key = hashlib.sha256(repr((self.inputs, __version__, *made_of)).encode()).hexdigest()[:20]
+        find = lambda lake, **how: None if self.afresh else version_made_of(self.spark, lake, name, key, **how)
+        path = find(self.lake, current=self.publish)
+        if path is None:
+            known = find(self._kept) or (find(self.lake) if self.publish else None)
+            if known and not self.publish:
+                path = known
+            else:
+                rows = self.spark.read.parquet(known) if known else compute()
+                path = write_layer(rows, self.lake if self.publish else self._kept, name, key)
+        return self.spark.read.parquet(path)
+
     # inputs -------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(table_path(self.data_dir, name))
@@ -79,21 +121,24 @@ class PipelineRun:
     # quality gate ---------------------------------------------------------
     @cached_property
     def gate(self) -> dict[str, DataFrame]:
-        """Writes the clean table and the quarantine, counting the rows on their way, and
-        checks that they add up to what was staged."""
-        tagged = quality.tag_failures(self.staged).persist()
-        counts, tables = {}, {}
-        for name, rows in (("clean", quality.clean_rows(tagged)), ("quarantine", quality.quarantine_rows(tagged))):
-            seen = Observation()
-            path = write_layer(rows.observe(seen, F.count(F.lit(1)).alias("n")), self.lake, f"dq_{name}_transactions")
-            counts[name], tables[name] = seen.get["n"], self.spark.read.parquet(path)
-        tagged.unpersist()
+        """The clean table and the quarantine, checked to add up to what was staged."""
+        sides = {"clean": quality.clean_rows, "quarantine": quality.quarantine_rows}
+        tables = {
+            side: self.stored(f"dq_{side}_transactions", lambda rows=rows: rows(self._tagged)) for side, rows in sides.items()
+        }
+        if "_tagged" in self.__dict__:
+            self._tagged.unpersist()
+        # Counts of whole files come from their footers.
+        self.gate_counts = {side: table.count() for side, table in tables.items()}
         total = self.staged.count()
-        if counts["clean"] + counts["quarantine"] != total:
-            raise GateMismatch(f"clean {counts['clean']} + quarantined {counts['quarantine']} != staged {total}")
-        self.gate_counts = counts
+        if sum(self.gate_counts.values()) != total:
+            raise GateMismatch(f"{self.gate_counts} do not add up to {total} staged rows")
         return tables
 
+    @cached_property
+    def _tagged(self) -> DataFrame:
+        return quality.tag_failures(self.staged).persist()
+
     @property
     def clean(self) -> DataFrame:
         return self.gate["clean"]
@@ -106,14 +151,14 @@ class PipelineRun:
         """Quarantined rows per failed rule; also written to the log."""
         counts = {r["reason"]: int(r["n"]) for r in quality.reason_counts(self.quarantine).collect()}
         log.info("gate: %s clean, %s quarantined, by reason %s",
-                 self.gate_counts.get("clean", 0), self.gate_counts.get("quarantine", 0), counts)
+                 self.gate_counts["clean"], self.gate_counts["quarantine"], counts)
         return counts
 
     # features, scores, mart ---------------------------------------------
     @cached_property
     def features(self) -> DataFrame:
-        path = write_layer(feat.build_features(self.clean, **self.feature_opts), self.lake, "features_transactions")
-        return self.spark.read.parquet(path)
+        opts = self.feature_opts
+        return self.stored("features_transactions", lambda: feat.build_features(self.clean, **opts), sorted(opts.items()))
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -122,9 +167,9 @@ class PipelineRun:
 
     @cached_property
     def mart(self) -> DataFrame:
-        path = write_layer(mart_rows(self.scored), self.lake, "fraud_mart")
-        return self.spark.read.parquet(path)
+        """Every clean row with its features, score and flag."""
+        return self.stored("fraud_mart", lambda: mart_rows(self.scored), sorted(self.feature_opts.items()), self.terms)
 
     def layer(self, name: str) -> str:
-        """A path for a new version of a layer that is not written by ``write_layer``."""
-        return new_version(self.lake, name)
+        """A path for a new version of a layer that is not written by ``stored``."""
+        return new_version(self.lake if self.publish else self._kept, name)

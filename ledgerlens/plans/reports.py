@@ -2,8 +2,9 @@
 
 Every function takes a session and the folder holding the input tables
 (``card_transactions``, ``bank_customers``, ``region_grants``,
-``scoring_terms``), runs the pipeline steps it needs in a fresh run folder,
-and returns a DataFrame.
+``scoring_terms``), reads the stored layers of those tables or computes those
+that are missing, and returns a DataFrame.  Only jobs that say that they write a
+layer publish it in the lake.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ FLAG = "lr_flagged"
 DEFAULT_AS_OF = _dt.datetime(2026, 7, 1, 0, 0, 0)
 
 
-def _run(spark: SparkSession, data_dir: str) -> PipelineRun:
-    return PipelineRun(spark, data_dir)
+def _run(spark: SparkSession, data_dir: str, publish: bool = False) -> PipelineRun:
+    return PipelineRun(spark, data_dir, publish=publish)
 
 
 # --- quality gate ----------------------------------------------------------
@@ -39,7 +40,7 @@ def _run(spark: SparkSession, data_dir: str) -> PipelineRun:
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the clean and quarantine tables, checks that they add up to the staged
     rows, logs the per-reason counts and returns the quarantine."""
-    run = _run(spark, data_dir)
+    run = _run(spark, data_dir, publish=True)
     run.report_reasons()
     return run.quarantine
 
@@ -114,7 +115,7 @@ def layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes and returns the features table."""
-    return _run(spark, data_dir).features
+    return _run(spark, data_dir, publish=True).features
 
 
 def feature_separation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,7 +296,7 @@ def cost_based_threshold(spark: SparkSession, data_dir: str, review_cost: float
 
 def build_mart_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes and returns the mart scored by the saved model."""
-    return _run(spark, data_dir).mart
+    return _run(spark, data_dir, publish=True).mart
 
 
 def mart_summary(spark: SparkSession, data_dir: str) -> DataFrame:

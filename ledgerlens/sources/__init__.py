@@ -1,10 +1,11 @@
 """Reading, validating, landing, publishing and exporting tables."""
 
 from ledgerlens.sources.export import export_csv, read_csv_as_text
-from ledgerlens.sources.landing import land_raw, landed_datasets, raw_inventory
+from ledgerlens.sources.landing import land_raw, landed_datasets, live_deliveries, raw_inventory, read_landed
 from ledgerlens.sources.tables import (
     SchemaMismatch,
     current_version,
+    fingerprint,
     layer_path,
     new_version,
     read_validated,
@@ -15,12 +16,15 @@ __all__ = [
     "SchemaMismatch",
     "current_version",
     "export_csv",
+    "fingerprint",
     "land_raw",
     "landed_datasets",
     "layer_path",
+    "live_deliveries",
     "new_version",
     "raw_inventory",
     "read_csv_as_text",
+    "read_landed",
     "read_validated",
     "write_layer",
 ]

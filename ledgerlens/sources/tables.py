@@ -6,6 +6,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -36,25 +37,48 @@ def layer_path(lake: str, name: str) -> str:
     return f"{lake.rstrip('/')}/{name}"
 
 
-def new_version(lake: str, name: str) -> str:
-    """A path for the next version of a layer; later ones sort behind earlier ones."""
-    return f"{layer_path(lake, name)}/v{time.time_ns():020d}"
+def new_version(lake: str, name: str, key: str = "") -> str:
+    """A path for the next version of a layer; later ones sort behind earlier ones.  ``key``
+    tells what the version is made of."""
+    return f"{layer_path(lake, name)}/v{time.time_ns():020d}{key and '-'}{key}"
 
 
-def write_layer(df: DataFrame, lake: str, name: str) -> str:
+def write_layer(df: DataFrame, lake: str, name: str, key: str = "") -> str:
     """Write ``df`` as the new version of layer ``name`` and return its path.
 
     Spark marks the version as complete when all of it is there, and only then does it
     replace the one before; a failed write leaves the layer as it was."""
-    path = new_version(lake, name)
+    path = new_version(lake, name, key)
     df.write.parquet(path)
     return path
 
 
+def _complete(spark: SparkSession, lake: str, name: str) -> list[str]:
+    """The paths of a layer's complete versions, oldest first."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{layer_path(lake, name)}/v*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(str(f.getPath().getParent()) for f in found or [])
+
+
 def current_version(spark: SparkSession, lake: str, name: str) -> str:
     """The path of a layer's latest complete version."""
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{layer_path(lake, name)}/v*/_SUCCESS")
-    found = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(fs_path)
+    found = _complete(spark, lake, name)
     if not found:
         raise FileNotFoundError(f"{lake} has no complete version of {name}")
-    return max(str(f.getPath().getParent()) for f in found)
+    return found[-1]
+
+
+def version_made_of(spark: SparkSession, lake: str, name: str, key: str, *, current: bool = False) -> str | None:
+    """The latest complete version with ``key``, None if there is none.  With ``current``
+    only the layer's latest version will do."""
+    found = _complete(spark, lake, name)
+    return next((v for v in reversed(found[-1:] if current else found) if v.endswith(f"-{key}")), None)
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A text that changes whenever a file under ``paths`` is added, removed or rewritten.
+    It is taken from the names, sizes and times of the files; none is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    n, total = files.agg(F.count(F.lit(1)), F.sum(mark)).first()
+    return f"{n}:{total}"

@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 import pytest
@@ -7,7 +8,18 @@ from pyspark.sql import functions as F
 
 from ledgerlens import config as C
 from ledgerlens.operators import mart as mt
-from ledgerlens.sources import SchemaMismatch, current_version, export_csv, land_raw, landed_datasets, raw_inventory, read_csv_as_text, read_validated, write_layer
+from ledgerlens.sources import (
+    SchemaMismatch,
+    current_version,
+    export_csv,
+    land_raw,
+    landed_datasets,
+    raw_inventory,
+    read_csv_as_text,
+    read_landed,
+    read_validated,
+    write_layer,
+)
 
 
 @pytest.fixture(scope="module")
@@ -66,11 +78,10 @@ def test_landing_replaces_only_its_period(spark, small_dir, tmp_path):
     land_raw(txns, root, "transactions", "2026_06")
     land_raw(txns.limit(10), root, "transactions", "2026_06")
     land_raw(spark.read.parquet(f"{small_dir}/bank_customers.parquet"), root, "customers")
-    periodic = {"transactions": True, "customers": False}
-    got = {(r["dataset"], r["period"]): r["rows"] for r in landed_datasets(spark, root, periodic).collect()}
+    got = {(r["dataset"], r["period"]): r["rows"] for r in landed_datasets(spark, root).collect()}
     n = txns.count()
     assert got[("transactions", "2026_05")] == n and got[("transactions", "2026_06")] == 10
-    inv = raw_inventory(spark, root, periodic).collect()
+    inv = raw_inventory(spark, root).collect()
     assert all(r["bytes"] > 0 for r in inv)
     per = {}
     for r in inv:
@@ -84,10 +95,34 @@ def test_empty_delivery_replaces_its_period(spark, small_dir, tmp_path):
     for period in ("05", "06"):
         land_raw(txns, root, "transactions", period)
     land_raw(txns.filter("false"), root, "transactions", "06")
-    got = {r["period"]: r["rows"] for r in landed_datasets(spark, root, {"transactions": True}).collect()}
+    got = {r["period"]: r["rows"] for r in landed_datasets(spark, root).collect()}
     assert got == {"05": txns.count()}
 
 
+def test_a_landing_never_disturbs_readers(spark, tmp_path):
+    """A landing that fails keeps the old period, and one that succeeds leaves open reads alone."""
+    root, zone = str(tmp_path), lambda: read_landed(spark, str(tmp_path), "t", spark.range(1).schema, "06")
+    land_raw(spark.range(3), root, "t", "06")
+    opened = zone()
+    with pytest.raises(Exception):
+        land_raw(spark.range(9).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")), root, "t", "06")
+    assert zone().count() == 3 and raw_inventory(spark, root).agg(F.sum("rows")).first()[0] == 3
+    land_raw(spark.range(5), root, "t", "06")
+    assert (opened.count(), zone().count()) == (3, 5)
+
+
+def test_the_raw_zone_can_be_read_while_it_is_written(spark, tmp_path):
+    root = str(tmp_path)
+    land_raw(spark.range(1, 11), root, "t", "06")
+    with ThreadPoolExecutor(2) as pool:
+        landings = [pool.submit(land_raw, spark.range(n, n + 10), root, "t", "06") for n in range(5)]
+        seen = []
+        while not all(landing.done() for landing in landings):
+            seen.append(raw_inventory(spark, root).agg(F.sum("rows")).first()[0])
+    [landing.result() for landing in landings]
+    assert seen and set(seen) == {10}
+
+
 def test_failed_write_keeps_the_version_before(spark, tmp_path):
     lake = str(tmp_path)
     first = write_layer(spark.range(3), lake, "layer")

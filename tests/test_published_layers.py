@@ -73,3 +73,31 @@ def test_late_and_corrected_deliveries(spark, small_dir, tmp_path):
     with pytest.raises(SchemaMismatch):
         take("d", early.drop("is_fraud"), "2026_06")
     assert spark.read.parquet(current_version(spark, lake, "fraud_mart")).count() == last["mart_rows"]
+
+
+def test_reports_publish_nothing(spark, small_dir, odd_dir, tmp_path):
+    """A report over other tables leaves the lake alone; one over the same tables reads it."""
+    lake = str(tmp_path)
+    files = lambda: {p for p in tmp_path.rglob("*")}
+    PipelineRun(spark, small_dir, lake, publish=True).mart
+    before, rows = files(), spark.read.parquet(current_version(spark, lake, "fraud_mart")).count()
+    assert PipelineRun(spark, odd_dir, lake).mart.count() != rows
+    again = PipelineRun(spark, small_dir, lake)
+    assert all(f.startswith(tmp_path.as_uri()) for f in again.mart.inputFiles())
+    assert files() == before
+
+
+def test_changed_input_is_computed_anew(spark, odd_dir, tmp_path):
+    table, path = spark.read.parquet(f"{odd_dir}/card_transactions.parquet"), str(tmp_path / "in")
+    counts = []
+    for rows in (table, table.limit(50)):
+        rows.write.mode("overwrite").parquet(path)
+        run = PipelineRun(spark, odd_dir, str(tmp_path / "lake"), transactions_path=path)
+        counts.append(run.clean.count() + run.quarantine.count())
+    assert counts == [table.count(), 50]
+
+
+def test_publishing_makes_a_known_layer_current(spark, small_dir, odd_dir, tmp_path):
+    lake = str(tmp_path)
+    counts = [PipelineRun(spark, d, lake, publish=True).clean.count() for d in (small_dir, odd_dir, small_dir)]
+    assert counts[0] == counts[2] == spark.read.parquet(current_version(spark, lake, "dq_clean_transactions")).count()
