@@ -98,9 +98,9 @@ def model_matrix(features: DataFrame, terms: list[Term], key: str = C.TXN_ID) ->
     return features.select(key, F.array(*feature_elements(terms)).alias("features"))
 
 
-def linear_score(terms: list[Term]) -> Column:
-    """1 / (1 + exp(-z)), z being the intercept plus the weighted scaled inputs;
-    NULL when any numeric input is NULL.
+def linear_score(terms: list[Term], more: Column | None = None) -> Column:
+    """1 / (1 + exp(-z)), z being the intercept plus the weighted scaled inputs, and
+    ``more`` if given; NULL when any numeric input is NULL.
 
     A categorical column contributes sum over its levels of w (1{x = level} -
     center) / scale, which is a constant plus one looked-up weight w / scale for
@@ -119,6 +119,8 @@ def linear_score(terms: list[Term]) -> Column:
             *[x for _, t in levels for x in (F.lit(t.level), F.lit(t.weight / (t.scale if t.scale != 0 else 1.0)))]
         )
         z = z + F.coalesce(F.element_at(lookup, F.col(column)), F.lit(0.0))
+    if more is not None:
+        z = z + more
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 

@@ -1,4 +1,4 @@
-"""Detection of hot keys, the few keys that hold a large share of the rows."""
+"""Joins and groupings when few keys hold a large share of the rows."""
 
 from __future__ import annotations
 
@@ -31,3 +31,10 @@ def split_hot(df: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, DataF
     """The rows of hot keys, and all others (NULL keys among them)."""
     keys = hot.select(key)
     return df.join(keys, key, "left_semi"), df.join(keys, key, "left_anti")
+
+
+def small_side(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``df``, stored, as one side of a join: marked for broadcast only if it has at most
+    ``max_rows`` rows.  Beyond that Spark joins by a shuffle and splits skewed partitions."""
+    stored = cut_lineage(df)
+    return F.broadcast(stored) if stored.limit(max_rows + 1).count() <= max_rows else stored

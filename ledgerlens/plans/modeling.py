@@ -13,13 +13,13 @@ from ledgerlens import config as C
 from ledgerlens.functions import ntz_literal, threshold_flag
 from ledgerlens.operators import evaluation as ev
 from ledgerlens.operators import iforest
-from ledgerlens.operators.logistic import fit_terms, load_terms, prepare_design, save_terms, terms_frame
+from ledgerlens.operators.logistic import Expander, load_terms, prepare_design, terms_frame
 from ledgerlens.operators.mart import mart_rows
 from ledgerlens.operators.ordering import StoredValues
 from ledgerlens.operators.prep import complete_rows, has_all_inputs, impute_model_inputs
-from ledgerlens.operators.logistic import Expander
-from ledgerlens.operators.scoring import Term, compact_inputs, design_of, linear_score, read_terms, score_rows
+from ledgerlens.operators.scoring import compact_inputs, design_of
 from ledgerlens.operators.split import stratified_split
+from ledgerlens.operators.wide_logistic import fit_term_table, score_with_table
 from ledgerlens.plans.pipeline import PipelineRun
 from ledgerlens.session import cut_lineage
 from ledgerlens.sources.export import export_csv, read_csv_as_text
@@ -36,14 +36,12 @@ class ModelRun(PipelineRun):
     test_share = 0.3
     seed = 42
 
-    @cached_property
-    def fitted_terms(self) -> list[Term]:
-        """The logistic model fitted on all feature rows."""
-        return fit_terms(self.features)
-
     @cached_property
     def bundle_path(self) -> str:
-        return save_terms(self.spark, self.fitted_terms, self.layer("model_bundle"))
+        """The term table of the model fitted on all feature rows, as a version of ``model_bundle``."""
+        path = self.layer("model_bundle")
+        fit_term_table(self.features).write.parquet(path)
+        return path
 
     @cached_property
     def split(self) -> DataFrame:
@@ -52,15 +50,15 @@ class ModelRun(PipelineRun):
         return self.stored("features_split", lambda: stratified_split(self.features, **how), how)
 
     @cached_property
-    def holdout_terms(self) -> list[Term]:
+    def holdout_terms(self) -> DataFrame:
         """Fitted on train rows; levels and gap fill from the whole feature table."""
         train = self.split.filter(F.col("split") == "train").drop("split")
-        return fit_terms(train, levels_from=self.features, gap_from=self.features)
+        return cut_lineage(fit_term_table(train, levels_from=self.features, gap_from=self.features))
 
     @cached_property
     def test_scores(self) -> DataFrame:
         test = self.split.filter(F.col("split") == "test").drop("split")
-        return cut_lineage(score_rows(test, self.holdout_terms, C.EVAL_THRESHOLD, SCORE, "prediction"))
+        return cut_lineage(score_with_table(test, self.holdout_terms, C.EVAL_THRESHOLD, SCORE, "prediction"))
 
     @cached_property
     def forest_flags(self) -> DataFrame:
@@ -101,16 +99,16 @@ def fit_fraud_model(spark: SparkSession, data_dir: str, lake: str | None = None)
 
 
 def model_bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores the feature rows with the fitted terms, saves the bundle, reloads it
-    in a new session, and scores the same rows with the reloaded terms.  Both
-    scores are computed in one pass over the rows, so no join is needed."""
+    """Scores the feature rows with the fitted terms, saves the bundle, reloads it from its
+    files, and scores the same rows with the reloaded terms."""
     run = _run(spark, data_dir)
-    other = spark.newSession()
-    reloaded = read_terms(load_terms(other, run.bundle_path))
-    return run.features.select(
-        C.TXN_ID,
-        linear_score(run.fitted_terms).alias("score_before"),
-        linear_score(reloaded).alias("score_after"),
+    fitted = cut_lineage(fit_term_table(run.features))
+    path = run.layer("model_bundle")
+    fitted.write.parquet(path)
+    reloaded = load_terms(spark, path)
+    before = score_with_table(run.features, fitted, score_col="score_before", flag_col=None)
+    return score_with_table(before, reloaded, score_col="score_after", flag_col=None).select(
+        C.TXN_ID, "score_before", "score_after"
     )
 
 
@@ -118,8 +116,7 @@ def build_fraud_mart(spark: SparkSession, data_dir: str, lake: str | None = None
     """Refits on all clean rows, saves the bundle, scores the same rows, writes the
     mart and its CSV export, and returns the mart."""
     run = ModelRun(spark, data_dir, lake, publish=True)
-    terms = read_terms(load_terms(spark, run.bundle_path))
-    mart = mart_rows(score_rows(run.features, terms, C.MART_THRESHOLD))
+    mart = mart_rows(score_with_table(run.features, load_terms(spark, run.bundle_path)))
     path = write_layer(mart, run.lake, "fraud_mart")
     export_csv(spark.read.parquet(path), run.layer("exports/fraud_mart_csv"), single_file=False)
     return spark.read.parquet(path)
@@ -161,8 +158,7 @@ def time_split_evaluation(spark: SparkSession, data_dir: str, cutoff: _dt.dateti
     t = ntz_literal(cutoff)
     train = run.features.filter(F.col(C.TXN_DT) < t)
     test = run.features.filter(F.col(C.TXN_DT) >= t)
-    terms = fit_terms(train)
-    scored = cut_lineage(score_rows(test, terms, C.MART_THRESHOLD, SCORE, "prediction"))
+    scored = cut_lineage(score_with_table(test, fit_term_table(train), C.MART_THRESHOLD, SCORE, "prediction"))
     head = scored.agg(F.count(F.lit(1)).alias("n"), F.avg(F.col(C.LABEL).cast("double")).alias("rate")).first()
     ap = ev.average_precision(scored, score=SCORE).first()["average_precision"]
     m = ev.binary_metrics(scored, pred="prediction").first()
@@ -183,11 +179,11 @@ def retrain_and_promote_model(
     later runs load with ``PipelineRun(..., model="current_model")``; the saved one stays on a
     tie.  Both stay loadable as ``refitted_model`` and ``saved_model``."""
     run = ModelRun(spark, data_dir, lake)
-    refitted = fit_terms(run.features.filter(F.col(C.TXN_DT) < ntz_literal(cutoff)))
-    models = {"refitted": refitted, "saved": run.terms}
+    refitted = fit_term_table(run.features.filter(F.col(C.TXN_DT) < ntz_literal(cutoff)), version="refitted")
+    models = {"refitted": cut_lineage(refitted), "saved": terms_frame(spark, run.terms, "saved")}
     scored = run.features.filter(F.col(C.TXN_DT) >= ntz_literal(cutoff)).dropna(subset=[C.TXN_AMT, "merchant_distance_miles"])
     for name, terms in models.items():
-        scored = score_rows(scored, terms, C.MART_THRESHOLD, f"{name}_score", f"{name}_flag")
+        scored = score_with_table(scored, terms, C.MART_THRESHOLD, f"{name}_score", f"{name}_flag")
     scored = cut_lineage(scored.select(C.LABEL, *[f"{name}_{what}" for name in models for what in ("score", "flag")]))
     rows = scored.count()
     precision = {n: ev.average_precision(scored, score=f"{n}_score").first()["average_precision"] for n in models}
@@ -198,7 +194,7 @@ def retrain_and_promote_model(
         promoted = better == (name == "refitted")
         report.append((name, rows, precision[name], m["precision"], m["recall"], int(promoted)))
         for layer in (f"{name}_model", *(["current_model"] if promoted else [])):
-            write_layer(terms_frame(spark, terms, name).coalesce(1), run.lake, layer)
+            write_layer(terms, run.lake, layer)
     return spark.createDataFrame(
         report,
         "model string, test_rows bigint, average_precision double, precision double, recall double, promoted bigint",

@@ -20,7 +20,8 @@ from ledgerlens import config as C
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import quality
 from ledgerlens.operators.mart import mart_rows
-from ledgerlens.operators.scoring import read_terms, score_rows
+from ledgerlens.operators.scoring import Term, read_terms, score_rows
+from ledgerlens.operators.wide_logistic import score_with_table
 from ledgerlens.session import checkpoint_root, default_lake
 from ledgerlens.sources.tables import (
     current_version,
@@ -112,11 +113,13 @@ class PipelineRun:
         return read_validated(self.spark, self.customers_path, C.CUSTOMER_SCHEMA)
 
     @cached_property
-    def terms(self):
-        """The model to score with: the lake's layer ``model`` if one is named, else the saved table."""
-        if self.model:
-            return read_terms(self.spark.read.parquet(current_version(self.spark, self.lake, self.model)))
-        return read_terms(self.table(TERMS))
+    def model_path(self) -> str:
+        """The term table to score with: the lake's layer ``model`` if one is named, else the saved one."""
+        return current_version(self.spark, self.lake, self.model) if self.model else table_path(self.data_dir, TERMS)
+
+    @cached_property
+    def terms(self) -> list[Term]:
+        return read_terms(self.spark.read.parquet(self.model_path))
 
     # quality gate ---------------------------------------------------------
     @cached_property
@@ -162,13 +165,17 @@ class PipelineRun:
 
     @cached_property
     def scored(self) -> DataFrame:
-        """Feature rows with the saved model's score and flag at the mart threshold."""
+        """Feature rows with the model's score and flag at the mart threshold.  The saved
+        table has a few dozen terms; a fitted one may have any number of levels."""
+        if self.model:
+            return score_with_table(self.features, self.spark.read.parquet(self.model_path))
         return score_rows(self.features, self.terms, C.MART_THRESHOLD)
 
     @cached_property
     def mart(self) -> DataFrame:
         """Every clean row with its features, score and flag."""
-        return self.stored("fraud_mart", lambda: mart_rows(self.scored), sorted(self.feature_opts.items()), self.terms)
+        model = fingerprint(self.spark, self.model_path)
+        return self.stored("fraud_mart", lambda: mart_rows(self.scored), sorted(self.feature_opts.items()), model)
 
     def layer(self, name: str) -> str:
         """A path for a new version of a layer that is not written by ``stored``."""
