@@ -16,15 +16,16 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.text import body
-from ledgerlens.llm.tokens import TokenEncoder
+from ledgerlens.llm.tokens import TokenEncoder, portions
 from ledgerlens.session import cut_lineage
 
+_TEXT_BYTES = 8 << 20  # encoded at a time
+
 
 def place(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
     """Sequence number and offset of every piece, none longer than ``room``.
@@ -59,14 +60,18 @@ def place(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def cut(docs: DataFrame, vocabulary: str, *, room: int = 1024, end_id: int = 2, id_col: str = "doc_id",
-        text_col: str = "text") -> DataFrame:
+_CUT = "doc_id long, piece int, start long, length long, ids_crc32 long"
+
+
+def cut(docs: DataFrame, vocabulary: str, *, room: int = 1024, end_id: int = 2, with_ids: bool = False,
+        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The pieces of every document: ``doc_id``, ``piece``, ``start`` (its document's ids
-    before it), ``length`` and ``ids_crc32`` over the ids as little-endian 32-bit integers."""
+    before it), ``length`` and ``ids_crc32`` over the ids as little-endian 32-bit integers, and
+    ``ids`` themselves if wanted."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TokenEncoder.shared(vocabulary)
-        for batch in batches:
+        for batch in (part for whole in batches for part in portions(whole, 1, _TEXT_BYTES)):
             ids, counts = encoder.encode(batch.column(1))
             ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
             counts = counts + 1
@@ -78,32 +83,39 @@ def cut(docs: DataFrame, vocabulary: str, *, room: int = 1024, end_id: int = 2,
             length = np.where(number == 0, first[doc], room)
             at = (np.cumsum(counts) - counts)[doc] + start
             sums = [zlib.crc32(ids[a : a + n].tobytes()) for a, n in zip(at.tolist(), length.tolist())]
-            yield pa.record_batch(
-                [batch.column(0).take(pa.array(doc)), pa.array(number, pa.int32()), pa.array(start, pa.int64()),
-                 pa.array(length, pa.int64()), pa.array(sums, pa.int64())],
-                ["doc_id", "piece", "start", "length", "ids_crc32"],
-            )
+            columns = [batch.column(0).take(pa.array(doc)), pa.array(number, pa.int32()), pa.array(start, pa.int64()),
+                       pa.array(length, pa.int64()), pa.array(sums, pa.int64())]
+            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+            if with_ids:  # the pieces lie end to end
+                ends = pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32())
+                columns.append(pa.ListArray.from_arrays(ends, pa.array(ids.astype(np.int32))))
+                names.append("ids")
+            yield pa.record_batch(columns, names)
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), body(text_col).alias("text"))
-    return rows.mapInArrow(pieces, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return rows.mapInArrow(pieces, _CUT + (", ids array<int>" if with_ids else ""))
 
 
 def pack(docs: DataFrame, vocabulary: str, *, room: int = 1024, end_id: int = 2, group_docs: int = 25_000,
-         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+         with_ids: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every piece with the ``sequence_id`` it goes to and its ``offset`` there.
 
-    A NULL or empty text is one piece holding the end id alone.  Repeated ids are separate
-    documents; their pieces may share a number."""
-    parts = cut_lineage(cut(docs, vocabulary, room=room, end_id=end_id, id_col=id_col, text_col=text_col))
-    groups = max(1, -(-parts.filter("piece = 0").count() // group_docs))
+    With ``with_ids`` the pieces also carry their token ids, and those of a sequence follow
+    one another; the groups are then a tenth as large.  A NULL or empty text is one piece
+    holding the end id alone.  Repeated rows are separate documents."""
+    cut_up = cut(docs, vocabulary, room=room, end_id=end_id, with_ids=with_ids, id_col=id_col, text_col=text_col)
+    # The stored row numbers deal equal documents to different groups.
+    parts = cut_lineage(cut_up.withColumn("row", F.monotonically_increasing_id()))
+    groups = max(1, -(-parts.filter("piece = 0").count() // (group_docs // 10 if with_ids else group_docs)))
 
-    def packed(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    def packed(key: tuple, rows: pa.Table) -> pa.Table:
         number, offset = place(rows["length"].to_numpy(), room)
-        return rows.drop(columns="part").assign(sequence_id=number * groups + key[0], offset=offset)
-
-    # Whole sequences need no partner: they are spread as evenly as the rest.
-    part = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)).alias("part")
-    return parts.select("*", part).groupBy("part").applyInPandas(
-        packed,
-        "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long",
+        rows = rows.drop_columns(["part", "row"])
+        rows = rows.append_column("sequence_id", pa.array(number * groups + key[0].as_py()))
+        rows = rows.append_column("offset", pa.array(offset))
+        return rows.take(pa.array(np.lexsort((offset, number)))) if with_ids else rows
+
+    part = F.pmod(F.xxhash64("row", "ids_crc32"), F.lit(groups)).alias("part")
+    return parts.select("*", part).groupBy("part").applyInArrow(
+        packed, _CUT + (", ids array<int>" if with_ids else "") + ", sequence_id long, offset long"
     )

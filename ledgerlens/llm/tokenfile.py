@@ -1,6 +1,6 @@
 """Files of token ids.
 
-A file is a row of frames.  A frame holds the documents of one Arrow batch: a fixed
+A file is a row of frames.  A frame holds some megabytes of documents: a fixed
 header, the documents' ids and token counts, the frame's token ids by falling frequency,
 and the tokens, as ranks in that list, in blocks of the adaptive range coder, each with its
 length and the CRC-32 of its ranks.  Any block can be decoded with its frame's list alone.
@@ -17,17 +17,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import idcoder
 from ledgerlens.llm.text import body
-from ledgerlens.llm.tokens import TokenEncoder
+from ledgerlens.llm.tokens import TokenEncoder, portions
 from ledgerlens.session import cut_lineage
 
 MAGIC = b"TOKENS1\n"
 _HEADER = struct.Struct("<8sIQII")  # magic, documents, tokens, blocks, distinct tokens
 _NO_ID = -(1 << 63)
+_FRAME_BYTES = 16 << 20  # of text, about a thousand blocks of ids
+_FRAMES = 100  # in a file, so that it fits into one value when it is read
 
 
 def pack_frame(doc_ids: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> bytes:
@@ -83,14 +85,23 @@ def write_tokens(
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TokenEncoder.shared(vocabulary)
         for batch in batches:
-            ids, counts = encoder.encode(batch.column(1))
-            ids = np.insert(ids, np.cumsum(counts), end_id).astype(np.uint16)
-            frame = pack_frame(np.asarray(batch.column(0).fill_null(_NO_ID)), counts + 1, ids)
-            yield pa.record_batch([pa.array([frame], pa.binary())], ["frame"])
+            for part in portions(batch, 1, _FRAME_BYTES):
+                ids, counts = encoder.encode(part.column(1))
+                ids = np.insert(ids, np.cumsum(counts), end_id).astype(np.uint16)
+                frame = pack_frame(np.asarray(part.column(0).fill_null(_NO_ID)), counts + 1, ids)
+                yield pa.record_batch([pa.array([frame], pa.binary())], ["frame"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), body(text_col).alias("text"))
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id")
-    ordered.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string")).write.text(path)
+    coded = ordered.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string"))
+    coded.write.option("maxRecordsPerFile", _FRAMES).text(path)
+
+
+def file_place(path: Column) -> Column:
+    """Where a file stands among those that Spark wrote together: the number of its task, then
+    of the file.  As text, part-100000 would come before part-99999."""
+    number = lambda pattern: F.regexp_extract(path, pattern, 1).try_cast("long")
+    return F.struct(number(r"/part-(\d+)[^/]*$").alias("task"), number(r"-c(\d+)[^/]*$").alias("file"))
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -102,7 +113,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for task, file, content in zip(*(c.to_pylist() for c in batch.columns[:2]), batch.column(2)):
                 before = 0
                 for doc_ids, counts, ids in unpack_frames(content.as_py()):
                     ends = np.cumsum(counts)
@@ -110,27 +121,28 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                     sums = [zlib.crc32(wide[e - n : e].tobytes()) for e, n in zip(ends.tolist(), counts.tolist())]
                     yield pa.record_batch(
                         [
-                            pa.array([name] * len(doc_ids), pa.string()),
+                            pa.array([task] * len(doc_ids), pa.int64()),
+                            pa.array([file] * len(doc_ids), pa.int64()),
                             pa.array(doc_ids, pa.int64(), mask=doc_ids == _NO_ID),
                             pa.array(before + ends - counts, pa.int64()),
                             pa.array(counts, pa.int64()),
                             pa.array(sums, pa.int64()),
                         ],
-                        ["file", "doc_id", "within", "n_tokens", "ids_crc32"],
+                        ["task", "file", "doc_id", "within", "n_tokens", "ids_crc32"],
                     )
                     before += int(ends[-1]) if len(ends) else 0
 
-    # Part numbers follow the id ranges, so file names sort as the documents do.
+    # Task numbers follow the id ranges.
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
     rows = cut_lineage(
-        files.select(F.regexp_extract("path", "[^/]+$", 0).alias("file"), "content").mapInArrow(
-            documents, "file string, doc_id long, within long, n_tokens long, ids_crc32 long"
+        files.select(file_place(F.col("path")).alias("at"), "content").select("at.*", "content").mapInArrow(
+            documents, "task long, file long, doc_id long, within long, n_tokens long, ids_crc32 long"
         )
     )
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    totals = rows.groupBy("file").agg(F.sum("n_tokens").alias("tokens"))
-    offsets = totals.select("file", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("offset"))
+    earlier = Window.orderBy("task", "file").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy("task", "file").agg(F.sum("n_tokens").alias("tokens"))
+    offsets = totals.select("task", "file", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("offset"))
     # One row per file.
-    return rows.join(F.broadcast(offsets), "file").select(
+    return rows.join(F.broadcast(offsets), ["task", "file"]).select(
         "doc_id", (F.col("offset") + F.col("within")).alias("start"), "n_tokens", "ids_crc32"
     )

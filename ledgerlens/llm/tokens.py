@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,12 +40,11 @@ class TokenEncoder:
 
     _shared: dict[str, TokenEncoder] = {}
 
-    def __init__(self, path: str, remember: int = 1_000_000):
+    def __init__(self, path: str, remember: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         vocabulary = self.tokenizer.get_vocab()
         self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)  # a character stands for a byte
         self.widths[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -136,3 +136,14 @@ class TokenEncoder:
             ends = np.cumsum(counts)
             ids = ids[np.repeat(begin - (ends - counts), counts) + np.arange(ends[-1])]
         return ids, counts
+
+
+def portions(batch: pa.RecordBatch, column: int, most: int) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of at most ``most`` bytes of text in ``column``, a longer text alone."""
+    ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0)), dtype=np.int64)
+    first = 0
+    while first < len(batch):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + most, "right")))
+        yield batch.slice(first, last - first)
+        first = last

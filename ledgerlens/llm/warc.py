@@ -16,13 +16,18 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.text import body, for_join
+from ledgerlens.llm.text import body, for_join, numbered
 from ledgerlens.session import cut_lineage
 
 OPENING = "WARC/1.0\r\n"
+MARK = "WARC/1."  # opens a record of either version
 END = "\r\n\r\n"
 
 
+class DamagedArchive(ValueError):
+    """Bytes of an archive belong to no record."""
+
+
 def write_archive(
     pages: DataFrame, path: str, *, least: int = 1000, date: str = "1970-01-01T00:00:00Z", id_col: str = "page_id",
     url_col: str = "url", payload_col: str = "html",
@@ -83,49 +88,55 @@ def _reached(candidates: pd.DataFrame) -> pd.DataFrame:
     for _ in range(len(at).bit_length()):
         reached[jump[reached]] = True
         jump = jump[jump]
-    record = np.where(reached, at, -1)
-    record = np.maximum.accumulate(record)
+    last = np.flatnonzero(reached)[-1:]
+    upto = after[last[0]] if len(last) else 0
+    if upto != c["end"].iloc[-1]:
+        raise DamagedArchive(f"{c['file'].iloc[0]}: no record holds the bytes behind byte {at[last[0]] if len(last) else 0}")
+    record = np.maximum.accumulate(np.where(reached, at, -1))
     pieces = np.unique(record, return_inverse=True, return_counts=True)
-    return c[["file", "block", "seq"]].assign(record=record, pieces=pieces[2][pieces[1]])
+    return c[["_row"]].assign(file=c["file"], record=record, pieces=pieces[2][pieces[1]])
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all archives under ``path``: ``header`` and ``payload`` (binary).
-
-    Large uncompressed archives are split between tasks.  Only the list of candidates, a
-    few numbers each, is gathered per file.  Bytes behind a broken chain are left out.
-    """
-    file, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    pieces = spark.read.option("lineSep", OPENING).text(path).select(
-        file.alias("file"), block.alias("block"), F.monotonically_increasing_id().alias("seq"), "value"
-    )
-    header = F.substring_index("value", END, 1)
-    index = cut_lineage(pieces.select(
-        "file", "block", "seq",
-        (F.octet_length("value") + len(OPENING)).cast("long").alias("length"),
-        (F.octet_length(header) + 2 * len(END) + field(header, "Content-Length").try_cast("long")).alias("needs"),
+    """The records of all archives (version 1.0 or 1.1) under ``path``: ``header`` and
+    ``payload`` (binary).
+
+    Large uncompressed archives are split between tasks.  The pieces are stored with a number
+    of their own, because the next read may split the files elsewhere.  Only the list of
+    candidates, a few numbers each, is gathered per file.  Raises ``DamagedArchive`` where the
+    chain of records breaks before the end of a file."""
+    pieces = numbered(spark.read.option("lineSep", MARK).text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value"
     ))
-    # A piece starts behind the opening line of its record, so its record starts where the
-    # piece before it ends, less that line.
-    earlier = Window.partitionBy("file").orderBy("block", "seq").rowsBetween(Window.unboundedPreceding, -1)
-    at = F.coalesce(F.sum("length").over(earlier), F.lit(0)) - len(OPENING)
-    placed = index.withColumn("at", at).filter("at >= 0")
-    placed = placed.select("file", "block", "seq", "at", (F.col("at") + len(OPENING) + F.col("needs")).alias("after"))
-    marks = placed.groupBy("file").applyInPandas(_reached, "file string, block long, seq long, record long, pieces long")
-    marks = cut_lineage(marks.filter("record >= 0"))
-    placed = lambda some: pieces.join(marks.filter(some), ["file", "block", "seq"])
+    header = F.substring_index("value", END, 1)
+    needs = F.octet_length(header) + 2 * len(END) + field(header, "Content-Length").try_cast("long")
+    index = pieces.select(
+        "file", "block", "_row", (F.octet_length("value") + len(MARK)).cast("long").alias("length"),
+        F.when(F.col("value").rlike("^[01]\r\n"), needs).alias("needs"),
+    )
+    # A piece starts behind the mark of its record, so its record starts where the piece
+    # before it ends, less that mark.
+    earlier = Window.partitionBy("file").orderBy("block", "_row").rowsBetween(Window.unboundedPreceding, -1)
+    at = F.coalesce(F.sum("length").over(earlier), F.lit(0)) - len(MARK)
+    placed = index.withColumn("at", at).withColumn("end", F.col("at") + F.col("length")).filter("at >= 0 OR end > 0")
+    placed = placed.select("file", "_row", "at", (F.col("at") + len(MARK) + F.col("needs")).alias("after"), "end")
+    marks = cut_lineage(
+        placed.groupBy("file").applyInPandas(_reached, "_row long, file string, record long, pieces long")
+    )
+    placed = lambda some: pieces.drop("file").join(marks.filter(some), "_row")
     # Few payloads hold an opening line; only their pieces have to be brought together.
     joined = (
         placed("pieces > 1")
         .groupBy("file", "record")
-        .agg(F.sort_array(F.collect_list(F.struct("block", "seq", F.col("value").cast("binary").alias("value")))).alias("p"))
-        .select(F.array_join(F.transform("p", lambda x: x["value"].cast("string")), OPENING).alias("value"))
+        .agg(F.sort_array(F.collect_list(F.struct("block", "_row", F.col("value").cast("binary").alias("value")))).alias("p"))
+        .select(F.array_join(F.transform("p", lambda x: x["value"].cast("string")), MARK).alias("value"))
     )
     parts = placed("pieces = 1").select("value").union(joined)
     size = field(header, "Content-Length").cast("int")
     raw = F.col("value").cast("binary")
     return parts.select(
-        header.alias("header"), F.substring(raw, F.octet_length(header) + len(END) + 1, size).alias("payload")
+        F.substring(header, len("0\r\n") + 1, 1 << 30).alias("header"),
+        F.substring(raw, F.octet_length(header) + len(END) + 1, size).alias("payload"),
     )
 
 

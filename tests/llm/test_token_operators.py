@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import os
 import zlib
 
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from ledgerlens.llm import idcoder, packing, tokenfile, warc
 from ledgerlens.llm.tokens import TokenEncoder, vocabulary_path
@@ -21,14 +23,20 @@ def encoder():
     return TokenEncoder(vocabulary_path(), remember=3000)
 
 
+@pytest.fixture(scope="module")
+def plain():
+    """The tokenizer as the library loads it."""
+    return Tokenizer.from_file(vocabulary_path())
+
+
 @pytest.fixture(params=["odd", "corpus"])
 def docs(request, odd_docs, corpus):
     return odd_docs if request.param == "odd" else corpus
 
 
-def _ids(encoder, docs, end):
+def _ids(plain, docs, end):
     texts = {r["doc_id"]: r["text"] or "" for r in docs.select("doc_id", "text").collect()}
-    return {i: encoder.tokenizer.encode(t, add_special_tokens=False).ids + [end] for i, t in texts.items()}
+    return {i: plain.encode(t, add_special_tokens=False).ids + [end] for i, t in texts.items()}
 
 
 def _crc(ids):
@@ -36,11 +44,14 @@ def _crc(ids):
 
 
 #: Texts made up to join white space of several kinds with words.
-@given(st.lists(st.text("ab'.1 \n\t\r\x0b\x1c\x85\xa0 　é日", max_size=30) | st.none(), max_size=8))
-@settings(max_examples=60, deadline=None)
-def test_words_encode_as_whole_texts_do(encoder, texts):
+PARTS = [*"ab'.1 \n\t\r\x0b\x1c\x85\xa0 　é日", "<|endoftext|>"]
+
+
+@given(st.lists(st.lists(st.sampled_from(PARTS), max_size=30).map("".join) | st.none(), max_size=8))
+@settings(max_examples=100, deadline=None)
+def test_words_encode_as_whole_texts_do(encoder, plain, texts):
     ids, counts = encoder.encode(pa.array(texts, pa.string()))
-    want = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    want = [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
     assert counts.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]
 
 
@@ -65,20 +76,49 @@ def test_damage_is_noticed():
         list(tokenfile.unpack_frames(bytes(broken)))
 
 
-def test_token_files_round_trip(spark, docs, encoder):
+def test_token_files_round_trip(spark, docs, plain):
     path = new_run_dir(spark, "tokens")
     tokenfile.write_tokens(docs, path, vocabulary_path())
     got = {r["doc_id"]: tuple(r)[1:] for r in tokenfile.read_tokens(spark, path).collect()}
     start, want = 0, {}
-    for i, ids in sorted(_ids(encoder, docs, 0).items()):
+    for i, ids in sorted(_ids(plain, docs, 0).items()):
         want[i] = (start, len(ids), _crc(ids))
         start += len(ids)
     assert got == want
 
 
-def test_packing_is_gapless_and_tight(docs, encoder):
+def test_files_are_ordered_by_number(spark):
+    names = ["part-99999-x-c000.txt", "part-100000-x-c000.txt", "part-100000-x-c001.txt", "part-100001-x-c000.txt"]
+    df = spark.createDataFrame([(f"file:/a/part-7/{n}",) for n in names[::-1]], "path string")
+    assert [r[0].rsplit("/")[-1] for r in df.orderBy(tokenfile.file_place(df["path"])).collect()] == names
+
+
+def test_small_frames_and_files(spark, odd_docs, plain, monkeypatch):
+    monkeypatch.setattr(tokenfile, "_FRAMES", 1)
+    path = new_run_dir(spark, "tokens")
+    tokenfile.write_tokens(odd_docs.union(odd_docs), path, vocabulary_path())
+    starts = sorted(tuple(r)[1:3] for r in tokenfile.read_tokens(spark, path).collect())
+    assert all(a + n == b for (a, n), (b, _) in zip(starts, starts[1:])) and len(starts) == 2 * odd_docs.count()
+
+
+def test_packed_ids_give_the_texts_back(odd_docs, plain):
+    rows = packing.pack(odd_docs.union(odd_docs), vocabulary_path(), with_ids=True, group_docs=100).collect()
+    sequences = collections.defaultdict(list)
+    for r in rows:
+        assert len(sequences[r["sequence_id"]]) == r["offset"] and len(r["ids"]) == r["length"]
+        sequences[r["sequence_id"]] += r["ids"]
+    assert max(map(len, sequences.values())) <= 1024
+    texts = collections.Counter()
+    for doc, pieces in itertools.groupby(sorted(rows, key=lambda r: (r["doc_id"], r["piece"], r["start"])), lambda r: r["doc_id"]):
+        ids = [i for r in list(pieces)[::2] for i in r["ids"]]  # both copies are alike
+        assert ids.pop() == 2
+        texts[doc, plain.decode(ids, skip_special_tokens=False)] += 1
+    assert texts == {(r["doc_id"], r["text"] or ""): 1 for r in odd_docs.collect()}
+
+
+def test_packing_is_gapless_and_tight(docs, plain):
     rows = packing.pack(docs, vocabulary_path(), group_docs=150).collect()
-    want = _ids(encoder, docs, 2)
+    want = _ids(plain, docs, 2)
     sequences, per_doc = collections.defaultdict(list), collections.defaultdict(list)
     for r in rows:
         sequences[r["sequence_id"]].append((r["offset"], r["length"]))
@@ -144,6 +184,26 @@ def test_archive_round_trip(spark, pages, split):
     assert seen == texts.keys() and len(rows) == len(texts)
 
 
+def test_records_survive_another_split(spark, tmp_path):
+    """The files may be split elsewhere each time they are read.  The archive is of version 1.1."""
+    record = lambda k: f"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: {k}\r\n\r\n{'x' * k}\r\n\r\n"
+    (tmp_path / "a.warc").write_bytes("".join(record(k) for k in range(1, 900, 18)).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3k")
+    try:
+        records = warc.read_archive(spark, str(tmp_path))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+        assert sorted(len(r["payload"]) for r in records.collect()) == list(range(1, 900, 18))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("damage", [lambda t: "x" + t, lambda t: t + "x", lambda t: t.replace("Length: 5", "Length: 4", 1)])
+def test_damaged_archives_are_refused(spark, tmp_path, damage):
+    (tmp_path / "a.warc").write_bytes(damage(OPEN * 3).encode())  # damaged on purpose
+    with pytest.raises(Exception, match="DamagedArchive"):
+        warc.read_archive(spark, str(tmp_path)).collect()
+
+
 def test_empty_tables(spark, no_docs):
     path = new_run_dir(spark, "tokens")
     tokenfile.write_tokens(no_docs, path, vocabulary_path())
