@@ -34,8 +34,9 @@ def source_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences of 1024."""
-    return packing.pack(docs, vocabulary_path())
+    """Place the documents' tokens in sequences of 1024: pieces with their ids, ready to be
+    put one after another by ``sequence_id`` and ``offset``."""
+    return packing.pack(docs, vocabulary_path(), with_ids=True)
 
 
 STAGES = [
