@@ -24,7 +24,7 @@ from ledgerlens.llm.text import body
 from ledgerlens.llm.tokens import TokenEncoder, portions
 from ledgerlens.session import cut_lineage
 
-_TEXT_BYTES = 8 << 20  # encoded at a time
+_TEXT_BYTES = 4 << 20  # encoded at a time
 
 
 def place(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +67,7 @@ def cut(docs: DataFrame, vocabulary: str, *, room: int = 1024, end_id: int = 2,
         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The pieces of every document: ``doc_id``, ``piece``, ``start`` (its document's ids
     before it), ``length`` and ``ids_crc32`` over the ids as little-endian 32-bit integers, and
-    ``ids`` themselves if wanted."""
+    the ``ids`` themselves, as little-endian 16-bit integers, if wanted."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TokenEncoder.shared(vocabulary)
@@ -86,14 +86,16 @@ def cut(docs: DataFrame, vocabulary: str, *, room: int = 1024, end_id: int = 2,
             columns = [batch.column(0).take(pa.array(doc)), pa.array(number, pa.int32()), pa.array(start, pa.int64()),
                        pa.array(length, pa.int64()), pa.array(sums, pa.int64())]
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-            if with_ids:  # the pieces lie end to end
-                ends = pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32())
-                columns.append(pa.ListArray.from_arrays(ends, pa.array(ids.astype(np.int32))))
+            if with_ids:  # two bytes each; the pieces lie end to end
+                ends = np.concatenate([[0], np.cumsum(2 * length)]).astype(np.int32)
+                columns.append(pa.Array.from_buffers(
+                    pa.binary(), len(length), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u2"))]
+                ))
                 names.append("ids")
             yield pa.record_batch(columns, names)
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), body(text_col).alias("text"))
-    return rows.mapInArrow(pieces, _CUT + (", ids array<int>" if with_ids else ""))
+    return rows.mapInArrow(pieces, _CUT + (", ids binary" if with_ids else ""))
 
 
 def pack(docs: DataFrame, vocabulary: str, *, room: int = 1024, end_id: int = 2, group_docs: int = 25_000,
@@ -113,7 +115,12 @@ def pack(docs: DataFrame, vocabulary: str, *, room: int = 1024, end_id: int = 2,
         rows = rows.drop_columns(["part", "row"])
         rows = rows.append_column("sequence_id", pa.array(number * groups + key[0].as_py()))
         rows = rows.append_column("offset", pa.array(offset))
-        return rows.take(pa.array(np.lexsort((offset, number)))) if with_ids else rows
+        if not with_ids:
+            return rows
+        rows = rows.take(pa.array(np.lexsort((offset, number)))).combine_chunks()
+        ids = np.frombuffer(b"".join(rows["ids"].to_pylist()), "<u2").astype(np.int32)
+        ends = np.concatenate([[0], np.cumsum(rows["length"].to_numpy())]).astype(np.int32)
+        return rows.set_column(rows.column_names.index("ids"), "ids", pa.ListArray.from_arrays(pa.array(ends), pa.array(ids)))
 
     part = F.pmod(F.xxhash64("row", "ids_crc32"), F.lit(groups)).alias("part")
     return parts.select("*", part).groupBy("part").applyInArrow(
