@@ -76,7 +76,7 @@ def customer_features(
     amount: str = C.TXN_AMT,
     hot_rows: int = 20_000,
     hot_sample: float = 0.01,
-    bucket_seconds: int = 3600,
+    bucket_rows: int = 50_000,
 ) -> DataFrame:
     """``df`` with the requested history columns appended.
 
@@ -99,7 +99,7 @@ def customer_features(
     # The bucketed plan reads its input several times; store the hot rows once
     # instead of filtering them out of the whole table on every read.
     hot_rows_df = cut_lineage(busy)
-    hot_part = _bucketed(hot_rows_df, bucket_seconds=bucket_seconds, **opts)
+    hot_part = _bucketed(hot_rows_df, bucket_rows=bucket_rows, **opts)
     return cold_part.unionByName(hot_part)
 
 
@@ -133,20 +133,52 @@ def _windowed(df, *, windows, sequence, zscore, point_in_time, entity, ts, key,
     return df.select("*", *out)
 
 
-def _bucketed(df, *, windows, sequence, zscore, point_in_time, entity, ts, key, amount, bucket_seconds):
-    columns = list(df.columns)
-    bucket_of = lambda c: F.when(c.isNotNull(), F.floor(F.unix_timestamp(c) / F.lit(int(bucket_seconds)))).otherwise(
+_STEP = 64  # every so many cuts are looked at first
+
+
+def time_cuts(df: DataFrame, windows: dict[str, int], entity: str, ts: str, bucket_rows: int) -> DataFrame:
+    """Per entity, the times ``_cuts`` at which its history is cut into stretches of about
+    ``bucket_rows`` rows, however close together they are.  Rows that leave a window count
+    as well, at the time they do.  Only rows of the same instant cannot be parted."""
+    times = F.array(F.col(ts), *[_shifted(ts, secs) for secs in windows.values()])
+    times = df.filter(F.col(ts).isNotNull()).select(entity, F.explode(times).alias("_t"))
+    most = times.groupBy(entity).count().agg(F.max("count")).first()[0] or 1
+    parts = -(-most // bucket_rows)
+    if parts == 1:
+        return df.select(entity).distinct().withColumn("_cuts", F.array().cast(f"array<{df.schema[ts].dataType.simpleString()}>"))
+    shares = [k / parts for k in range(1, parts)]
+    found = times.groupBy(entity).agg(
+        F.percentile_approx("_t", shares, max(10_000, 20 * parts)).alias("_cuts"), F.count(F.lit(1)).alias("_n")
+    )
+    # Smaller entities need fewer cuts, so that all cuts together stay few.
+    every = F.floor(F.lit(parts) / F.ceil(F.col("_n") / bucket_rows))
+    return found.select(entity, F.array_distinct(F.filter("_cuts", lambda _, i: (i + 1) % every == 0)).alias("_cuts"))
+
+
+def bucket_of(time: Column) -> Column:
+    """The number of ``_cuts`` up to a time: first by every 64th of them, then by those between."""
+    coarse = F.filter("_cuts", lambda _, i: (i + 1) % _STEP == 0)
+    passed = (F.size(F.filter(coarse, lambda c: c <= time)) * _STEP).cast("int")
+    near = F.slice("_cuts", passed + 1, _STEP)
+    return F.when(time.isNotNull(), passed + F.size(F.filter(near, lambda c: c <= time))).otherwise(
         F.lit(_NULL_BUCKET)
     ).cast("long")
-    base = df.withColumn("_b", bucket_of(F.col(ts)))
+
+
+def _bucketed(df, *, windows, sequence, zscore, point_in_time, entity, ts, key, amount, bucket_rows):
+    columns = list(df.columns)
+    # One time for every bucket_rows rows, so the table stays small.
+    cuts = F.broadcast(cut_lineage(time_cuts(df, windows, entity, ts, bucket_rows)))
+    placed = df.join(cuts, entity, "left")
+    base = placed.withColumn("_b", bucket_of(F.col(ts))).drop("_cuts")
     kinds = {name: i + 1 for i, name in enumerate(windows)}
 
     parts = [base.withColumn("_kind", F.lit(_REAL))]
     for name, secs in windows.items():
         parts.append(
-            base.filter(F.col(ts).isNotNull()).select(
-                F.col(entity), _shifted(ts, secs).alias(ts), F.lit(kinds[name]).alias("_kind")
-            ).withColumn("_b", bucket_of(F.col(ts)))
+            placed.filter(F.col(ts).isNotNull()).select(
+                F.col(entity), _shifted(ts, secs).alias(ts), F.lit(kinds[name]).alias("_kind"), "_cuts"
+            ).withColumn("_b", bucket_of(F.col(ts))).drop("_cuts")
         )
     if sequence:
         parts.append(_context_rows(base, entity=entity, ts=ts, key=key, amount=amount))

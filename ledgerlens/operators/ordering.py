@@ -128,10 +128,12 @@ def with_prefix_sums(
     prefix: str = "cum_",
 ) -> DataFrame:
     """``df`` (one row per distinct ``order_col`` value) with inclusive running sums
-    ``cum_<c>`` of each column in ``sum_cols`` along ``order_col``.
+    ``cum_<c>`` of each column in ``sum_cols`` along ``order_col``.  It is computed once and
+    stored, since finding the ranges, their totals and the sums within each reads it.
 
     Equi-depth range bounds come from ``approxQuantile`` (a bounded list); range
     totals are a grouped sum; each range finishes with its own window."""
+    df = cut_lineage(df)
     probs = [i / ranges for i in range(1, ranges)]
     bounds = sorted(set(float(v) for v in df.approxQuantile(order_col, probs, 0.5 / ranges)))
     splits = [-float("inf")] + [b for b in bounds if math.isfinite(b)] + [float("inf")]

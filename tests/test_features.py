@@ -3,6 +3,7 @@ import math
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import at, frame, txn
 from ledgerlens.operators import features as feat
@@ -47,7 +48,7 @@ def _close(a, b, tol=1e-4):
     return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
 
 
-@pytest.mark.parametrize("opts", [dict(hot_rows=None), dict(hot_rows=1, hot_sample=1.0, bucket_seconds=1800)])
+@pytest.mark.parametrize("opts", [dict(hot_rows=None), dict(hot_rows=1, hot_sample=1.0, bucket_rows=3)])
 def test_window_features_by_hand(windows_table, opts):
     out = {r["transaction_id"]: r for r in feat.build_features(windows_table, **opts).collect()}
     for tid, (h1, h24, gap, prior, z, late) in EXPECTED.items():
@@ -76,7 +77,7 @@ def test_bucketed_path_matches_window_path(spark, odd_dir):
     cols = ["w15", "w1", "w24", "w7", feat.GAP, feat.PRIOR_MEAN, feat.ZSCORE, feat.PIT_COUNT, feat.PIT_ZSCORE]
     opts = dict(windows={"w15": 900, "w1": 3600, "w24": 86400, "w7": 7 * 86400}, point_in_time=True)
     plain = {r["transaction_id"]: r for r in feat.customer_features(clean, hot_rows=None, **opts).collect()}
-    hot = {r["transaction_id"]: r for r in feat.customer_features(clean, hot_rows=50, hot_sample=1.0, bucket_seconds=2700, **opts).collect()}
+    hot = {r["transaction_id"]: r for r in feat.customer_features(clean, hot_rows=50, hot_sample=1.0, bucket_rows=40, **opts).collect()}
     assert plain.keys() == hot.keys()
     for tid, a in plain.items():
         b = hot[tid]
@@ -108,7 +109,7 @@ def test_features_match_a_loop_over_each_customer(spark, small_dir):
             assert _close(r[feat.ZSCORE], z, 1e-6)
 
 
-@pytest.mark.parametrize("opts", [dict(hot_rows=None), dict(hot_rows=1, hot_sample=1.0, bucket_seconds=3600)])
+@pytest.mark.parametrize("opts", [dict(hot_rows=None), dict(hot_rows=1, hot_sample=1.0, bucket_rows=2)])
 def test_equal_earlier_amounts_have_no_deviation(spark, opts):
     amounts = [10.1, 10.1, 10.1, 500.0, 10.1]
     rows = [txn(str(i), "X", at(1, 3 + i, 0), a) for i, a in enumerate(amounts)]
@@ -119,6 +120,19 @@ def test_equal_earlier_amounts_have_no_deviation(spark, opts):
     assert _close(scores[4], (10.1 - statistics.fmean(before)) / statistics.stdev(before), 1e-9)
 
 
+def test_no_stretch_outgrows_its_bound(spark):
+    """One account with 40,000 rows within an hour, made up, and a quiet one."""
+    busy = spark.range(40_000).selectExpr("'busy' AS who", "TIMESTAMP_NTZ'2026-06-01 10:00:00' + make_dt_interval(0, 0, 0, id * 0.09) AS t")
+    quiet = spark.range(300).selectExpr("'quiet' AS who", "TIMESTAMP_NTZ'2026-06-01 00:00:00' + make_dt_interval(0, id) AS t")
+    rows = busy.union(quiet)
+    for bound in (200, 1000, 100_000):
+        cuts = feat.time_cuts(rows, {"w": 3600}, "who", "t", bound)
+        both = rows.union(rows.selectExpr("who", "t + INTERVAL '1:00:00.000001' HOUR TO SECOND"))
+        sizes = both.join(cuts, "who").groupBy("who", feat.bucket_of(F.col("t")).alias("b")).count()
+        assert sizes.agg(F.max("count")).first()[0] <= 1.2 * bound
+        assert sizes.count() <= 2.5 * 80_600 / bound + 2
+
+
 def test_velocity_windows_are_nested(spark, small_dir):
     clean = _clean(spark, f"{small_dir}/card_transactions.parquet")
     w = {"a": 900, "b": 3600, "c": 6 * 3600, "d": 86400, "e": 7 * 86400}
