@@ -95,7 +95,7 @@ def _run(spark: SparkSession, data_dir: str) -> ModelRun:
 def fit_fraud_model(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
     """Fits the model, saves the bundle as the layer ``model_bundle`` and returns its term table."""
     run = ModelRun(spark, data_dir, lake, publish=True)
-    return load_terms(spark, run.bundle_path).select(*TERM_COLUMNS)
+    return load_terms(spark, run.bundle_path).select(*TERM_COLUMNS).orderBy("position")
 
 
 def model_bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
