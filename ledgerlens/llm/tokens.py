@@ -40,7 +40,7 @@ class TokenEncoder:
 
     _shared: dict[str, TokenEncoder] = {}
 
-    def __init__(self, path: str, remember: int = 300_000):
+    def __init__(self, path: str, remember: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
