@@ -2,6 +2,7 @@
 
 from ledgerlens.functions.columns import (
     choice,
+    content_keys,
     hour_flag,
     keyed_hash,
     mismatch_flag,
@@ -14,6 +15,7 @@ from ledgerlens.functions.columns import (
 
 __all__ = [
     "choice",
+    "content_keys",
     "hour_flag",
     "keyed_hash",
     "mismatch_flag",

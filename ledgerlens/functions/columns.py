@@ -69,3 +69,10 @@ def ntz_literal(value) -> Column:
     form so that no session or process time zone can shift it."""
     text = value if isinstance(value, str) else value.strftime("%Y-%m-%d %H:%M:%S.%f")
     return F.lit(text).cast("timestamp_ntz")
+
+
+def content_keys(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes that together stand for a row's content in ``columns``.  Hashes pass
+    over NULLs, so the places of the NULLs are hashed as well."""
+    content = [*[F.col(c) for c in columns], *[F.col(c).isNull() for c in columns]]
+    return [F.xxhash64(F.lit(seed), *content) for seed in (1, 2)]

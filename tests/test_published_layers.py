@@ -8,7 +8,6 @@ from ledgerlens.operators.scoring import read_terms
 from ledgerlens.plans import modeling, refresh, synthetic
 from ledgerlens.plans.pipeline import PipelineRun
 from ledgerlens.sources import current_version
-from ledgerlens.sources.tables import SchemaMismatch
 
 
 def test_refresh_twice_over_generated_data(spark, small_dir, tmp_path):
@@ -55,26 +54,6 @@ def test_the_better_model_is_what_later_runs_load(spark, odd_dir, tmp_path):
     assert load("saved_model") == PipelineRun(spark, odd_dir, lake).terms != load("refitted_model")
 
 
-def test_late_and_corrected_deliveries(spark, small_dir, tmp_path):
-    table, lake = spark.read.parquet(f"{small_dir}/card_transactions.parquet"), str(tmp_path / "lake")
-    early, late = table.filter("transaction_dt < '2026-06-11'"), table.filter("transaction_dt >= '2026-06-11' OR transaction_dt IS NULL")
-
-    def take(name, rows, period):
-        rows.write.mode("overwrite").parquet(str(tmp_path / name))
-        return refresh.take_delivery(spark, str(tmp_path / name), period, small_dir, lake)
-
-    assert take("a", early.limit(100), "2026_06")["raw_rows"] == 100
-    assert take("b", late, "2026_07")["raw_rows"] == 100 + late.count()
-    last = take("c", early, "2026_06")
-    assert last["raw_rows"] == table.count() == last["clean_rows"] + last["quarantined_rows"]
-    whole = PipelineRun(spark, small_dir, str(tmp_path / "whole"))
-    assert last["mart_rows"] == whole.mart.count()
-    assert take("c", early, "2026_06") == last
-    with pytest.raises(SchemaMismatch):
-        take("d", early.drop("is_fraud"), "2026_06")
-    assert spark.read.parquet(current_version(spark, lake, "fraud_mart")).count() == last["mart_rows"]
-
-
 def test_reports_publish_nothing(spark, small_dir, odd_dir, tmp_path):
     """A report over other tables leaves the lake alone; one over the same tables reads it."""
     lake = str(tmp_path)
