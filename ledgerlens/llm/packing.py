@@ -24,7 +24,8 @@ from ledgerlens.llm.text import body
 from ledgerlens.llm.tokens import TokenEncoder, portions
 from ledgerlens.session import cut_lineage
 
-_TEXT_BYTES = 4 << 20  # encoded at a time
+_TEXT_BYTES, _WORDS = 4 << 20, 600_000  # encoded at a time, and words remembered
+_LEAN_BYTES, _LEAN_WORDS = 1 << 20, 200_000  # the same where ids are carried along, which take memory too
 
 
 def place(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,8 +71,10 @@ def cut(docs: DataFrame, vocabulary: str, *, room: int = 1024, end_id: int = 2,
     the ``ids`` themselves, as little-endian 16-bit integers, if wanted."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenEncoder.shared(vocabulary)
-        for batch in (part for whole in batches for part in portions(whole, 1, _TEXT_BYTES)):
+        size, words = (_LEAN_BYTES, _LEAN_WORDS) if with_ids else (_TEXT_BYTES, _WORDS)
+        encoder = TokenEncoder.shared(vocabulary, words)
+        pa.default_memory_pool().release_unused()  # what earlier tasks of this worker left behind
+        for batch in (part for whole in batches for part in portions(whole, 1, size)):
             ids, counts = encoder.encode(batch.column(1))
             ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
             counts = counts + 1

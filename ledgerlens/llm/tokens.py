@@ -52,10 +52,11 @@ class TokenEncoder:
         self._forget()
 
     @classmethod
-    def shared(cls, path: str) -> TokenEncoder:
+    def shared(cls, path: str, remember: int = 600_000) -> TokenEncoder:
         """The worker's encoder for a vocabulary, with what it has learnt in earlier tasks."""
         if path not in cls._shared:
             cls._shared[path] = cls(path)
+        cls._shared[path].remember = remember
         return cls._shared[path]
 
     def _forget(self) -> None:
@@ -79,8 +80,8 @@ class TokenEncoder:
         # Pieces of one blank and more join up to a text that the tokenizer cuts just there;
         # the tokens' bytes tell how many belong to each.  One long text is encoded faster.
         plain = [p for p in new if p[:1] == " " and p[1:2].strip(_SPACE_SET)]
-        for i in range(0, len(plain), 100_000):
-            part = plain[i : i + 100_000]
+        for i in range(0, len(plain), 10_000):  # the tokenizer's results take far more room than the ids
+            part = plain[i : i + 10_000]
             texts = ["".join(part[k : k + 1000]) for k in range(0, len(part), 1000)]
             coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             ids = np.concatenate([np.array(c.ids, np.int64) for c in coded])
