@@ -133,16 +133,18 @@ def _windowed(df, *, windows, sequence, zscore, point_in_time, entity, ts, key,
     return df.select("*", *out)
 
 
-_STEP = 64  # every so many cuts are looked at first
+MOST_CUTS = 511  # an entity's cuts travel with its rows, so their number must not grow with them
 
 
 def time_cuts(df: DataFrame, windows: dict[str, int], entity: str, ts: str, bucket_rows: int) -> DataFrame:
     """Per entity, the times ``_cuts`` at which its history is cut into stretches of about
     ``bucket_rows`` rows, however close together they are.  Rows that leave a window count
-    as well, at the time they do.  Only rows of the same instant cannot be parted."""
+    as well, at the time they do.  Only rows of the same instant cannot be parted, and
+    stretches grow longer where it would take more than ``MOST_CUTS`` of them."""
     times = F.array(F.col(ts), *[_shifted(ts, secs) for secs in windows.values()])
     times = df.filter(F.col(ts).isNotNull()).select(entity, F.explode(times).alias("_t"))
     most = times.groupBy(entity).count().agg(F.max("count")).first()[0] or 1
+    bucket_rows = max(bucket_rows, -(-most // (MOST_CUTS + 1)))
     parts = -(-most // bucket_rows)
     if parts == 1:
         return df.select(entity).distinct().withColumn("_cuts", F.array().cast(f"array<{df.schema[ts].dataType.simpleString()}>"))
@@ -156,13 +158,12 @@ def time_cuts(df: DataFrame, windows: dict[str, int], entity: str, ts: str, buck
 
 
 def bucket_of(time: Column) -> Column:
-    """The number of ``_cuts`` up to a time: first by every 64th of them, then by those between."""
-    coarse = F.filter("_cuts", lambda _, i: (i + 1) % _STEP == 0)
-    passed = (F.size(F.filter(coarse, lambda c: c <= time)) * _STEP).cast("int")
-    near = F.slice("_cuts", passed + 1, _STEP)
-    return F.when(time.isNotNull(), passed + F.size(F.filter(near, lambda c: c <= time))).otherwise(
-        F.lit(_NULL_BUCKET)
-    ).cast("long")
+    """The number of ``_cuts`` up to a time, found by halving."""
+    halves = F.array(*[F.lit(2**i) for i in reversed(range(MOST_CUTS.bit_length()))])
+    passed = F.aggregate(
+        halves, F.lit(0), lambda at, step: F.when(F.get("_cuts", at + step - 1) <= time, at + step).otherwise(at)
+    )
+    return F.when(time.isNotNull(), passed).otherwise(F.lit(_NULL_BUCKET)).cast("long")
 
 
 def _bucketed(df, *, windows, sequence, zscore, point_in_time, entity, ts, key, amount, bucket_rows):

@@ -133,6 +133,16 @@ def test_no_stretch_outgrows_its_bound(spark):
         assert sizes.count() <= 2.5 * 80_600 / bound + 2
 
 
+def test_cuts_stay_few_however_busy_an_account_is(spark):
+    """An account's cuts travel with each of its rows, so more rows must not mean ever more cuts."""
+    start = "TIMESTAMP_NTZ'2026-06-01 00:00:00'"
+    rows = spark.range(5000).selectExpr("'busy' AS who", f"{start} + make_dt_interval(0, 0, id) AS t")
+    cuts = feat.time_cuts(rows, {"w": 60}, "who", "t", bucket_rows=2).first()["_cuts"]
+    assert 400 <= len(cuts) <= feat.MOST_CUTS
+    sizes = rows.join(feat.time_cuts(rows, {"w": 60}, "who", "t", 2), "who").groupBy(feat.bucket_of(F.col("t"))).count()
+    assert sizes.count() >= 400 and sizes.agg(F.max("count")).first()[0] <= 40
+
+
 def test_velocity_windows_are_nested(spark, small_dir):
     clean = _clean(spark, f"{small_dir}/card_transactions.parquet")
     w = {"a": 900, "b": 3600, "c": 6 * 3600, "d": 86400, "e": 7 * 86400}
