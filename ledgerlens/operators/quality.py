@@ -6,9 +6,10 @@ ID's rows are ordered by time, NULL times last.  Equally timed copies are ordere
 by a hash of their content and then by the content itself, so the choice never
 prefers a valid or an invalid copy and does not depend on partitioning.
 
-Copies of one ID meet in one window partition.  An ID with a very large number of
-copies never meets in one place: its first row is a minimum that every task computes
-over its own copies before the shuffle.
+Where few IDs arrive more than once, only their rows are shuffled; the other rows stay
+where they are.  Copies of one ID meet in one window partition.  An ID with a very large
+number of copies never meets in one place: its first row is a minimum that every task
+computes over its own copies before the shuffle.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from ledgerlens.operators.skew import hot_keys, split_hot
 from ledgerlens.session import cut_lineage
 
 REASONS = "failure_reasons"
+FEW_IDS = 1_000_000  # repeated IDs up to here are sent to every task
 
 
 def _order_keys(columns: list[str], id_col: str, ts_col: str) -> list[Column]:
@@ -31,6 +33,17 @@ def _order_keys(columns: list[str], id_col: str, ts_col: str) -> list[Column]:
     )
 
 
+def split_repeated(staged: DataFrame, id_col: str, few: int = FEW_IDS) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose ID (NULL counts as one) occurs again, and all others.  With more than
+    ``few`` such IDs nothing is split off, as finding their rows would cost a shuffle of its own."""
+    ids = staged.groupBy(F.col(id_col).alias("_id")).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_id")
+    ids = cut_lineage(ids)
+    if ids.limit(few + 1).count() > few:
+        return staged, None
+    same = F.col(id_col).eqNullSafe(F.col("_id"))
+    return staged.join(F.broadcast(ids), same, "left_semi"), staged.join(F.broadcast(ids), same, "left_anti")
+
+
 def _rank_hot(copies: DataFrame, id_col: str, keys: list[Column]) -> DataFrame:
     """Marks one row per hot ID as ``_first``.  The rows are numbered, so that identical ones
     differ, and stored, so that the numbers hold."""
@@ -57,14 +70,17 @@ def tag_failures(
     it fails, in rule order (an empty list for a clean row)."""
     columns = list(staged.columns)
     keys = _order_keys(columns, id_col, ts_col)
-    hot = hot_keys(staged, id_col, hot_id_rows, sample_share=hot_sample)
+    repeated, single = split_repeated(staged, id_col)
+    hot = hot_keys(repeated, id_col, hot_id_rows, sample_share=hot_sample)
     by_id = Window.partitionBy(id_col).orderBy(*keys)
     if hot.isEmpty():
-        ranked = staged.withColumn("_first", F.row_number().over(by_id) == 1)
+        ranked = repeated.withColumn("_first", F.row_number().over(by_id) == 1)
     else:
-        copies, others = split_hot(staged, id_col, hot)
+        copies, others = split_hot(repeated, id_col, hot)
         ranked = others.withColumn("_first", F.row_number().over(by_id) == 1)
         ranked = ranked.unionByName(_rank_hot(copies, id_col, keys))
+    if single is not None:
+        ranked = ranked.unionByName(single.withColumn("_first", F.lit(True)))
     first = F.col("_first")
 
     reasons = F.array_compact(
@@ -120,8 +136,9 @@ def duplicate_copies(staged: DataFrame, *, id_col: str = C.TXN_ID, ts_col: str =
     grouping, so even an ID with a huge number of copies costs little shuffle.
     """
     columns = list(staged.columns)
+    repeated, _ = split_repeated(staged, id_col)
     versions = (
-        staged.groupBy(*columns)
+        repeated.groupBy(*columns)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     return (

@@ -82,6 +82,20 @@ def test_split_hot_ids_match_plain_path(spark, odd_dir):
     assert _multiset(plain) == _multiset(split)
 
 
+def test_only_repeated_ids_are_compared(spark, odd_dir):
+    """Three rows without an ID, made up, count as copies of each other."""
+    no_id = frame(spark, [txn(None, ts=T10, amt=a) for a in (1.0, 2.0, 2.0)])
+    staged = spark.read.parquet(f"{odd_dir}/card_transactions.parquet").unionByName(no_id)
+    repeated, single = quality.split_repeated(staged, "transaction_id")
+    assert single.groupBy("transaction_id").count().filter("count > 1").isEmpty()
+    assert repeated.groupBy("transaction_id").count().filter("count = 1").isEmpty()
+    assert repeated.filter("transaction_id IS NULL").count() == 3
+    assert single.count() + repeated.count() == staged.count()
+    assert quality.split_repeated(staged, "transaction_id", few=1)[1] is None
+    firsts = quality.tag_failures(staged).filter(~F.array_contains(quality.REASONS, C.RULE_DUPLICATE))
+    assert firsts.filter("transaction_id IS NULL").count() == 1
+
+
 def test_law_counts_on_odd_rows(spark, odd_dir):
     staged = spark.read.parquet(f"{odd_dir}/card_transactions.parquet")
     q = quality.quarantine_rows(quality.tag_failures(staged))
