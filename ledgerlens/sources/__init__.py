@@ -1,6 +1,6 @@
 """Reading, validating, landing, publishing and exporting tables."""
 
-from ledgerlens.sources.export import export_csv, read_csv_as_text
+from ledgerlens.sources.export import export_csv, has_line_breaks, read_csv_as_text
 from ledgerlens.sources.landing import land_raw, landed_datasets, live_deliveries, raw_inventory, read_landed
 from ledgerlens.sources.tables import (
     SchemaMismatch,
@@ -17,6 +17,7 @@ __all__ = [
     "current_version",
     "export_csv",
     "fingerprint",
+    "has_line_breaks",
     "land_raw",
     "landed_datasets",
     "layer_path",

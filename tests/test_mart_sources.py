@@ -12,6 +12,7 @@ from ledgerlens.sources import (
     SchemaMismatch,
     current_version,
     export_csv,
+    has_line_breaks,
     land_raw,
     landed_datasets,
     raw_inventory,
@@ -209,3 +210,19 @@ def test_customer_risk_and_review_queue_match_pandas(spark):
     queue = [r["transaction_id"] for r in mt.review_queue(mart, 7).collect()]
     want = pdf[pdf.lr_flagged == 1].sort_values(["lr_fraud_score", "transaction_id"], ascending=[False, True])
     assert queue == list(want["transaction_id"].head(7))
+
+
+def test_large_csv_is_read_by_many_tasks(spark, tmp_path):
+    df = spark.range(20_000).selectExpr("id", "concat(' \"', id, '\", ') AS note")
+    assert not has_line_breaks(df)
+    assert has_line_breaks(df.selectExpr("id", "CASE WHEN id = 7 THEN 'a\nb' END AS note"))
+    path = export_csv(df, str(tmp_path / "csv"))
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100000")
+    try:
+        back = read_csv_as_text(spark, path, df.columns, multi_line=False)
+        assert back.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, back.collect())) == sorted((str(r["id"]), r["note"]) for r in df.collect())
+    finally:
+        spark.conf.set(size, before)
