@@ -57,3 +57,10 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
     schema = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
     assert set(c.split(":")[0] for c in schema.split(",")) == {C.TXN_ID, C.TXN_AMT, "customer_home_region"}
     assert "PushedFilters: [IsNotNull(customer_home_region), EqualTo(customer_home_region,South)]" in text
+
+
+def test_repeated_rows_are_stored(spark, small_dir):
+    """The gate reads them for both of its tables, and must not look for them again."""
+    staged = spark.read.parquet(f"{small_dir}/card_transactions.parquet")
+    repeated, single = quality.split_repeated(staged, C.TXN_ID)
+    assert "Scan parquet" not in plan(repeated) and "Scan parquet" in plan(single)
