@@ -107,30 +107,33 @@ def _windowed(df, *, windows, sequence, zscore, point_in_time, entity, ts, key,
     by = Window.partitionBy(entity)
     seq = by.orderBy(F.col(ts).asc_nulls_last(), F.col(key).asc())
     timed = F.col(ts).isNotNull()
-    out = []
-    for name, secs in windows.items():
-        frame = (
-            f"count({_q(ts)}) OVER (PARTITION BY {_q(entity)} ORDER BY {_q(ts)} "
-            f"RANGE BETWEEN INTERVAL '{int(secs)}' SECOND PRECEDING AND CURRENT ROW)"
-        )
-        out.append(F.when(timed, F.expr(frame) - 1).cast("long").alias(name))
+    ordered, counts, whole = {}, {}, {}
     if sequence:
-        out.append(F.when(timed, _minute(ts) - F.lag(_minute(ts)).over(seq)).cast("long").alias(GAP))
-        out.append(F.avg(F.col(amount)).over(seq.rowsBetween(-C.PRIOR_ROWS, -1)).alias(PRIOR_MEAN))
-    if zscore:
-        dev = F.nullif(F.stddev_samp(F.col(amount)).over(by), F.lit(0.0))
-        out.append(F.try_divide(F.col(amount) - F.avg(F.col(amount)).over(by), dev).alias(ZSCORE))
+        ordered[GAP] = F.when(timed, _minute(ts) - F.lag(_minute(ts)).over(seq)).cast("long")
+        ordered[PRIOR_MEAN] = F.avg(F.col(amount)).over(seq.rowsBetween(-C.PRIOR_ROWS, -1))
     if point_in_time:
         before = seq.rowsBetween(Window.unboundedPreceding, -1)
         n_amt = F.count(F.col(amount)).over(before)
         # Equal amounts have no deviation, whatever rounding makes of it.
         varied = F.min(F.col(amount)).over(before) < F.max(F.col(amount)).over(before)
         dev = F.when(varied, F.nullif(F.stddev_samp(F.col(amount)).over(before), F.lit(0.0)))
-        out.append(F.count(F.lit(1)).over(before).cast("long").alias(PIT_COUNT))
-        out.append(
-            F.when(n_amt >= 2, F.try_divide(F.col(amount) - F.avg(F.col(amount)).over(before), dev)).alias(PIT_ZSCORE)
+        ordered[PIT_COUNT] = F.count(F.lit(1)).over(before).cast("long")
+        ordered[PIT_ZSCORE] = F.when(n_amt >= 2, F.try_divide(F.col(amount) - F.avg(F.col(amount)).over(before), dev))
+    for name, secs in windows.items():
+        frame = (
+            f"count({_q(ts)}) OVER (PARTITION BY {_q(entity)} ORDER BY {_q(ts)} NULLS LAST "
+            f"RANGE BETWEEN INTERVAL '{int(secs)}' SECOND PRECEDING AND CURRENT ROW)"
         )
-    return df.select("*", *out)
+        counts[name] = F.when(timed, F.expr(frame) - 1).cast("long")
+    if zscore:
+        dev = F.nullif(F.stddev_samp(F.col(amount)).over(by), F.lit(0.0))
+        whole[ZSCORE] = F.try_divide(F.col(amount) - F.avg(F.col(amount)).over(by), dev)
+    # The longest order comes first, so that one sort serves all of them.
+    out = df
+    for columns in (ordered, counts, whole):
+        out = out.withColumns(columns) if columns else out
+    names = [*windows, *[c for c in (GAP, PRIOR_MEAN, ZSCORE, PIT_COUNT, PIT_ZSCORE) if c in ordered | whole]]
+    return out.select(*df.columns, *names)
 
 
 MOST_CUTS = 511  # an entity's cuts travel with its rows, so their number must not grow with them

@@ -59,6 +59,12 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
     assert "PushedFilters: [IsNotNull(customer_home_region), EqualTo(customer_home_region,South)]" in text
 
 
+def test_window_features_share_one_sort(spark, small_dir):
+    clean = spark.read.parquet(f"{small_dir}/card_transactions.parquet")
+    text = plan(feat.build_features(clean, hot_rows=None))
+    assert len(re.findall(r"^\(\d+\) Sort\b", text, re.M)) == 1
+
+
 def test_repeated_rows_are_stored(spark, small_dir):
     """The gate reads them for both of its tables, and must not look for them again."""
     staged = spark.read.parquet(f"{small_dir}/card_transactions.parquet")
