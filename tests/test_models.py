@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 from ledgerlens import config as C
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import iforest, quality
-from ledgerlens.operators.logistic import fit_terms, load_terms, newton_fit, save_terms
-from ledgerlens.operators.scoring import Term, design_of, linear_score, model_matrix, read_terms, score_rows
+from ledgerlens.operators.logistic import Expander, fit_terms, load_terms, newton_fit, prepare_design, save_terms
+from ledgerlens.operators.scoring import (
+    Term,
+    compact_inputs,
+    design_of,
+    linear_score,
+    model_matrix,
+    read_terms,
+    score_rows,
+    with_compact_inputs,
+)
 from ledgerlens.operators.split import class_quotas, stratified_split
 
 
@@ -169,3 +178,21 @@ def test_vectorised_paths_match_recursive_walk(spark):
     scored = {r["k"]: r["anomaly_score"] for r in iforest.score_rows(df, forest).collect()}
     got = np.array([scored[f"r{i:04d}"] for i in range(len(x))])
     assert np.allclose(got, np.power(2.0, -want / iforest.c_factor(64)))
+
+
+def test_inputs_by_join_and_some_columns(spark, small_features):
+    """Merchant texts have any number of levels, so rows look theirs up in a table, and the
+    matrix is only filled where a tree asks for it."""
+    _, terms, gap = prepare_design(small_features)
+    design = design_of(terms)
+    inputs = lambda df: {r[0]: (r[1], r[2]) for r in df.select(C.TXN_ID, "_xnum", "_xcat").collect()}
+    found = with_compact_inputs(small_features, design, gap)
+    assert inputs(found) == inputs(small_features.select(C.TXN_ID, *compact_inputs(design, gap)))
+    assert "map(" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+    xnum, xcat = (np.array(x) for x in zip(*[v for v in inputs(found).values() if None not in v[0]]))
+    expand = Expander(design)
+    columns = np.array([1, 4, 10, 13, design.width - 1])
+    assert np.array_equal(expand.only(columns)(xnum, xcat), expand(xnum, xcat)[:, columns])
+    full = expand(xnum[:50], xcat[:50])
+    assert set(np.flatnonzero(full.min(axis=0) < full.max(axis=0))) <= set(expand.varying(xcat[:50]))
