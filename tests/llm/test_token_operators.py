@@ -197,6 +197,18 @@ def test_records_survive_another_split(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_whole_records_are_not_shuffled(spark, pages, tmp_path):
+    """Only pieces of payloads that hold an opening line have to move between tasks."""
+    path = str(tmp_path / "archive")
+    warc.write_archive(pages, path)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the archive were large
+    try:
+        plan = warc.read_archive(spark, path)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(_row" not in plan
+
+
 @pytest.mark.parametrize("damage", [lambda t: "x" + t, lambda t: t + "x", lambda t: t.replace("Length: 5", "Length: 4", 1)])
 def test_damaged_archives_are_refused(spark, tmp_path, damage):
     (tmp_path / "a.warc").write_bytes(damage(OPEN * 3).encode())  # damaged on purpose
