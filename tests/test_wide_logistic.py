@@ -56,6 +56,28 @@ def test_scores_by_join(odd_features, fitted):
     assert both.filter(apart | F.col("s").isNull() != F.col("lr_fraud_score").isNull()).count() == 0
 
 
+def test_levels_without_fraud_take_few_passes(spark, monkeypatch):
+    """Invented rows: a quarter of the levels has no fraud, so their optimum lies far out."""
+    rows = spark.range(40_000).select(
+        F.array(F.rand(1) * 2 - 1).alias("x"), (F.col("id") % 4 * F.rand(2) > 1.5).cast("double").alias("y"),
+        F.lit(1.0).alias("w"), (F.col("id") % 40).alias("shop"),
+    )
+    share = 1 / 40
+    levels = spark.range(40).select(
+        F.col("id").alias("position"), F.lit("shop").alias("term"), F.lit((share * (1 - share)) ** 0.5 / 100).alias("scale")
+    )
+    passes, sums = [], wide_logistic._Fit._sums
+    monkeypatch.setattr(wide_logistic._Fit, "_sums", lambda self, turn: passes.append(turn) or sums(self, turn))
+    fit = wide_logistic._Fit(rows, levels, 1, 1.0)
+    fit.run(50, 1e-13)
+    assert len(passes) <= 9
+    found = rows.join(fit.level_weights(), F.col("shop") == F.col("position"))
+    p = 1 / (1 + F.exp(-(F.col("v") + F.col("x")[0] * float(fit.beta[1]) + float(fit.beta[0]))))
+    pull = F.first("v") * (share * (1 - share) / 10_000)
+    slopes = found.groupBy("shop").agg((F.sum(p - F.col("y")) + pull).alias("slope"))
+    assert slopes.agg(F.max(F.abs("slope"))).first()[0] < 1e-8
+
+
 def test_tens_of_thousands_of_levels(spark, small_dir):
     """Every third row gets a category of its own, invented from its id.  No dense solver
     takes that many columns, but the slope must vanish at the optimum, level by level."""
