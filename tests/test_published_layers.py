@@ -80,3 +80,8 @@ def test_publishing_makes_a_known_layer_current(spark, small_dir, odd_dir, tmp_p
     lake = str(tmp_path)
     counts = [PipelineRun(spark, d, lake, publish=True).clean.count() for d in (small_dir, odd_dir, small_dir)]
     assert counts[0] == counts[2] == spark.read.parquet(current_version(spark, lake, "dq_clean_transactions")).count()
+
+
+def test_split_copies_no_features(spark, odd_dir, tmp_path):
+    run = modeling.ModelRun(spark, odd_dir, str(tmp_path))
+    assert set(run.split.inputFiles()) == set(run.features.inputFiles())
