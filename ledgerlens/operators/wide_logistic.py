@@ -1,8 +1,9 @@
 """The class-weighted L2 logistic fit and its scores for categories with any number of levels.
 
 Merchant texts are free, so the levels of a category can grow with the data.  Here they stay in
-a distributed table from the first count to the last join, and the driver only holds what
-belongs to the numeric inputs and to categories with few levels.
+a distributed table from the first count to the last join.  The driver holds what belongs to the
+numeric inputs and to categories with few levels, and sends every task the level tables that
+are small enough for it; larger ones are joined to the rows.
 
 Levels of one category exclude each other.  Without centring, the category's part of the
 Newton system is therefore diagonal, and it is eliminated exactly: each level adds one
@@ -33,7 +34,7 @@ from ledgerlens.operators.skew import small_side
 from ledgerlens.session import cut_lineage
 
 FEW_LEVELS = 64  # categories up to here are solved for together with the numeric inputs
-BROADCAST_LEVELS = 100_000  # three numbers each; larger tables are joined by a shuffle
+BROADCAST_LEVELS = 100_000  # three numbers each; larger tables are joined to the rows
 MODEL_VERSION = "ledgerlens-logistic-1"
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,14 +45,19 @@ def level_table(rows: DataFrame, wanted: DataFrame | None = None, categorical: l
     its share of ``rows`` as ``center`` and the deviation of its indicator as ``scale``.  With
     ``wanted``, the levels are those of that table."""
 
-    def counted(df: DataFrame) -> DataFrame:
+    def together(df: DataFrame) -> DataFrame:
+        # Counting the combinations first leaves far fewer rows to take apart.
+        return df.groupBy(*categorical).agg(F.count(F.lit(1)).alias("n"))
+
+    def counted(combined: DataFrame) -> DataFrame:
         pairs = F.array(*[F.struct(F.lit(i).alias("place"), F.col(c).cast("string").alias("level")) for i, c in enumerate(categorical)])
-        found = df.select(F.explode(pairs).alias("p")).select("p.*").filter("level IS NOT NULL")
-        return found.groupBy("place", "level").agg(F.count(F.lit(1)).alias("n"))
+        found = combined.select(F.explode(pairs).alias("p"), "n").select("p.*", "n").filter("level IS NOT NULL")
+        return found.groupBy("place", "level").agg(F.sum("n").alias("n"))
 
-    n, levels = rows.count(), counted(rows)
+    combined = cut_lineage(together(rows))
+    n, levels = combined.agg(F.sum("n")).first()[0] or 0, counted(combined)
     if wanted is not None:
-        levels = counted(wanted).drop("n").join(levels, ["place", "level"], "left").fillna(0, ["n"])
+        levels = counted(together(wanted)).drop("n").join(levels, ["place", "level"], "left").fillna(0, ["n"])
     share = F.col("n") / F.lit(max(n, 1))
     in_order = levels.repartitionByRange("place", "level").sortWithinPartitions("place", "level")
     numbered = cut_lineage(in_order.select(
@@ -74,37 +80,92 @@ def _unscaled(scale: Column) -> Column:
     return F.when(scale == 0, F.lit(1.0)).otherwise(scale)
 
 
+def _added_up(beta: np.ndarray, first: list[int], x: np.ndarray, y, w, places, offset, at: np.ndarray, levels: int):
+    """Two kinds of sums over some rows.  The first are the loss, gradient and second derivatives of
+    the few columns.  The others belong to a level: its derivatives, the parts of its weight expected
+    to be fraud and not to be, and the derivatives it shares with the few columns.  ``x`` has one
+    row per numeric input, and ``at`` places each row of the data among ``levels`` levels."""
+    inputs = np.zeros((len(beta), len(y)))
+    inputs[0] = 1
+    inputs[1 : len(x) + 1] = x
+    for start, place in zip(first, places):
+        known = np.flatnonzero(place >= 0)
+        inputs[start + place[known], known] = 1
+    z = beta @ inputs + offset
+    small = np.exp(-np.abs(z))
+    p = np.where(z >= 0, 1, small) / (1 + small)
+    # The loss of a row is log(1 + exp(z)) - y z.
+    loss = w @ (np.log1p(small) + np.maximum(z, 0) - y * z)
+    slope, bend = w * (p - y), w * p * (1 - p)
+    shared = inputs * bend
+    total = np.concatenate([[loss], inputs @ slope, (shared @ inputs.T).ravel()])
+    return total, np.array([np.bincount(at, s, levels) for s in (slope, bend, w * p, w * (1 - p), *shared)])
+
+
+def _totals(total: np.ndarray, few: int) -> pa.RecordBatch:
+    """Sums that belong to no level, one number a row, under negative ids."""
+    zero = np.zeros(len(total))
+    return _sums(-1 - np.arange(len(total)), zero, zero, [total, *[zero] * (3 + few)])
+
+
 def _by_level(beta: np.ndarray, k: int, first: list[int]):
-    """A mapInArrow function with two kinds of sums.  Rows with a negative id hold one number
-    each: the loss, gradient and second derivatives of the few columns.  The others belong to
-    a level: its derivatives, the parts of its weight expected to be fraud and not to be, and
-    the derivatives it shares with the few columns."""
+    """A mapInArrow function adding up rows that carry the values of their levels."""
     few = len(beta)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 + few + few * few)
         for batch in batches:
-            n = batch.num_rows
-            if not n:
+            if not batch.num_rows:
                 continue
             column = lambda name: batch.column(name).to_numpy(zero_copy_only=False)
-            x = np.zeros((n, few))
-            x[:, 0] = 1
-            x[:, 1 : k + 1] = np.asarray(batch.column("x").flatten()).reshape(n, k)
-            for i, start in enumerate(first):
-                place = column(f"few{i}")
-                x[np.flatnonzero(place >= 0), start + place[place >= 0]] = 1
-            y, w, level = column("y"), column("w"), column("level")
-            z = x @ beta + column("offset") + column("v")
-            p = 1 / (1 + np.exp(-z))
-            slope, bend = w * (p - y), w * p * (1 - p)
-            total += np.concatenate([[np.sum(w * (np.logaddexp(0, z) - y * z))], slope @ x, ((x * bend[:, None]).T @ x).ravel()])
-            levels, at, where = np.unique(level, return_index=True, return_inverse=True)
-            sums = [np.bincount(where, s, len(levels)) for s in (slope, bend, w * p, w * (1 - p), *(x * bend[:, None]).T)]
+            x = np.asarray(batch.column("x").flatten()).reshape(-1, k).T
+            levels, at, where = np.unique(column("level"), return_index=True, return_inverse=True)
+            places = [column(f"few{i}") for i in range(len(first))]
+            more, sums = _added_up(beta, first, x, column("y"), column("w"), places, column("offset") + column("v"), where, len(levels))
+            total += more
             known = levels >= 0
-            yield _sums(levels[known], column("v")[at][known], column("penalty")[at][known], [s[known] for s in sums])
-        zero = np.zeros(len(total))
-        yield _sums(-1 - np.arange(len(total)), zero, zero, [total, *[zero] * (3 + few)])
+            yield _sums(levels[known], column("v")[at][known], column("penalty")[at][known], sums[:, known])
+        yield _totals(total, few)
+
+    return run
+
+
+def _packed(k: int, codes: list[str]):
+    """A mapInArrow function making one row of each batch: its numbers and its codes, column by
+    column.  Every pass of the fit reads them, and blocks cost far less to read than single rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                column = lambda name: batch.column(name).to_numpy(zero_copy_only=False)
+                parts = np.array([column(c) for c in (*(f"x{i}" for i in range(k)), "y", "w")]), np.array([column(c) for c in codes], dtype=np.int32)
+                yield pa.record_batch([pa.array([part.tobytes()], pa.binary()) for part in parts], ["numbers", "codes"])
+
+    return run
+
+
+def _by_block(beta: np.ndarray, k: int, first: list[int], values: list[np.ndarray], turn: int | None, start: int, penalty: np.ndarray):
+    """A mapInArrow function adding up packed rows.  ``values`` has what each level of the wide
+    categories adds to a score, with a last 0 for rows without a level."""
+    few, levels = len(beta), len(penalty)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, sums, seen = np.zeros(1 + few + few * few), np.zeros((4 + few, levels)), np.zeros(levels, dtype=bool)
+        for batch in batches:
+            for numbers, codes in zip(batch.column("numbers"), batch.column("codes")):
+                *x, y, w = np.frombuffer(numbers.as_buffer()).reshape(k + 2, -1)
+                codes = np.frombuffer(codes.as_buffer(), dtype=np.int32).reshape(-1, len(y))
+                places, wide = codes[: len(first)], codes[len(first) :]
+                offset = sum((v[at] for v, at in zip(values, wide)), np.zeros(len(y)))
+                at = np.full(len(y), levels - 1) if turn is None else wide[turn] % levels
+                more, own = _added_up(beta, first, np.array(x), y, w, places, offset, at, levels)
+                total, sums = total + more, sums + own
+                seen[at] = True
+        seen[-1] = False
+        own = np.flatnonzero(seen)
+        if turn is not None:
+            yield _sums(start + own, values[turn][own], penalty[own], sums[:, own])
+        yield _totals(total, few)
 
     return run
 
@@ -180,11 +241,42 @@ class _Fit:
         self.tables = {c: cut_lineage(levels.filter(F.col("term") == c).select(
             F.col("position").alias("level"), F.lit(0.0).alias("v"), (l2 * _unscaled(F.col("scale")) ** 2).alias("penalty")
         )) for c in self.wide}
-        places = [F.coalesce(F.col(c) - counts[c][0], F.lit(-1)).alias(f"few{i}") for i, c in enumerate(self.dense)]
-        self.rows = cut_lineage(rows.select("x", "y", "w", *places, *self.wide))
+        self.starts = {c: start for c, (start, _) in counts.items()}
+        place = lambda c: F.coalesce(F.col(c) - self.starts[c], F.lit(-1))
+        rows = rows.select("x", "y", "w", *[place(c).alias(f"few{i}") for i, c in enumerate(self.dense)], *self.wide)
+        # Tables that every task can hold are looked up there, so the rows need not be joined in each pass.
+        self.packed = all(self.sizes[c] <= BROADCAST_LEVELS for c in self.wide)
+        if self.packed:
+            codes = [*(f"few{i}" for i in range(len(self.dense))), *self.wide]
+            numbers = [F.col("x")[i].alias(f"x{i}") for i in range(k)]
+            rows = rows.select(*numbers, "y", "w", *codes[: len(self.dense)], *[place(c).alias(c) for c in self.wide]).mapInArrow(
+                _packed(k, codes), "numbers binary, codes binary"
+            )
+        self.rows = cut_lineage(rows)
+
+    def _values(self, c: str) -> tuple[np.ndarray, np.ndarray]:
+        """What the levels of a category add to the score, and their penalties, by place, with a last 0."""
+        values, penalty = np.zeros((2, self.sizes[c] + 1))
+        level, v, own = (column.to_numpy() for column in self.tables[c].select("level", "v", "penalty").toArrow().columns)
+        values[level - self.starts[c]], penalty[level - self.starts[c]] = v, own
+        return values, penalty
 
     def _sums(self, turn: str | None) -> DataFrame:
         """One pass over the rows, by the levels of the category whose turn it is."""
+        names = [f"s{i}" for i in range(4 + len(self.beta))]
+        schema = "level long, v double, penalty double, " + ", ".join(f"{s} double" for s in names)
+        if self.packed:
+            values = {c: self._values(c) for c in self.wide}
+            at, start, penalty = (self.wide.index(turn), self.starts[turn], values[turn][1]) if turn else (None, 0, np.zeros(1))
+            parts = self.rows.mapInArrow(
+                _by_block(self.beta, self.k, self.first, [v for v, _ in values.values()], at, start, penalty), schema
+            )
+        else:
+            parts = self._joined(turn).mapInArrow(_by_level(self.beta, self.k, self.first), schema)
+        return cut_lineage(parts.groupBy("level").agg(F.max("v").alias("v"), F.max("penalty").alias("penalty"), *[F.sum(s).alias(s) for s in names]))
+
+    def _joined(self, turn: str) -> DataFrame:
+        """The rows with what their levels add to the score, by joins with tables of any size."""
         rows, offset = self.rows, F.lit(0.0)
         for i, c in enumerate(self.wide):
             table = self.tables[c].select(F.col("level").alias(f"at{i}"), F.col("v").alias(f"v{i}"), F.col("penalty").alias(f"p{i}"))
@@ -194,15 +286,8 @@ class _Fit:
                 own = [F.coalesce(c, F.lit(-1)).alias("level"), F.coalesce(f"v{i}", F.lit(0.0)).alias("v"), F.coalesce(f"p{i}", F.lit(0.0)).alias("penalty")]
             else:
                 offset = offset + F.coalesce(f"v{i}", F.lit(0.0))
-        if turn is None:
-            own = [F.lit(-1).cast("long").alias("level"), F.lit(0.0).alias("v"), F.lit(0.0).alias("penalty")]
         places = [f"few{i}" for i in range(len(self.dense))]
-        names = [f"s{i}" for i in range(4 + len(self.beta))]
-        schema = "level long, v double, penalty double, " + ", ".join(f"{s} double" for s in names)
-        parts = rows.select("x", "y", "w", *places, offset.alias("offset"), *own).mapInArrow(
-            _by_level(self.beta, self.k, self.first), schema
-        )
-        return cut_lineage(parts.groupBy("level").agg(F.max("v").alias("v"), F.max("penalty").alias("penalty"), *[F.sum(s).alias(s) for s in names]))
+        return rows.select("x", "y", "w", *places, offset.alias("offset"), *own)
 
     def run(self, max_passes: int, tol: float) -> None:
         """Newton steps, halved while they lead uphill, until no category moves."""

@@ -78,6 +78,27 @@ def test_levels_without_fraud_take_few_passes(spark, monkeypatch):
     assert slopes.agg(F.max(F.abs("slope"))).first()[0] < 1e-8
 
 
+def test_passes_read_blocks_of_rows(spark, monkeypatch):
+    """Invented rows, some without a shop.  Packed and joined rows lead to the same fit."""
+    rows = spark.range(30_000).select(
+        F.array(F.rand(1) * 2 - 1).alias("x"), (F.rand(2) > 0.7).cast("double").alias("y"), F.lit(1.0).alias("w"),
+        F.when(F.col("id") % 7 > 0, F.col("id") % 30 + 2).alias("shop"), F.when(F.col("id") % 5 > 0, F.col("id") % 2).alias("kind"),
+    )
+    levels = spark.range(32).select(
+        F.col("id").alias("position"), F.when(F.col("id") < 2, "kind").otherwise("shop").alias("term"), F.lit(0.2).alias("scale")
+    )
+    packed = wide_logistic._Fit(rows, levels, 1, 1.0)
+    assert packed.rows.count() < 100
+    monkeypatch.setattr(wide_logistic, "BROADCAST_LEVELS", 0)
+    joined = wide_logistic._Fit(rows, levels, 1, 1.0)
+    assert joined.rows.count() == 30_000
+    for fit in (packed, joined):
+        fit.run(50, 1e-13)
+    assert np.allclose(packed.beta, joined.beta, atol=1e-9)
+    weights = [[r["v"] for r in fit.level_weights().orderBy("position").collect()] for fit in (packed, joined)]
+    assert len(weights[0]) == 32 and np.allclose(*weights, atol=1e-9)
+
+
 def test_tens_of_thousands_of_levels(spark, small_dir):
     """Every third row gets a category of its own, invented from its id.  No dense solver
     takes that many columns, but the slope must vanish at the optimum, level by level."""
